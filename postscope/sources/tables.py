@@ -106,3 +106,27 @@ def read_lexicon(spark: SparkSession, path: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store a result as Parquet; readers see it only once the write job has committed."""
     df.write.mode(mode).parquet(path)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Reading only file-system metadata, it tells whether a stored result derived from these
+    inputs is still current.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256()
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        entries = []
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+    return digest.hexdigest()[:32]
