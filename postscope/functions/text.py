@@ -97,8 +97,8 @@ def filtered_tokens(text: Column, stopwords: Sequence[str]) -> Column:
     words = sorted({w for w in stopwords if w is not None})
     if not words:
         return space_tokens(text)
-    stop = F.array(*[F.lit(w) for w in words])
-    return F.filter(space_tokens(text), lambda t: ~F.array_contains(stop, t))
+    # A long IN list is planned as a hash-set lookup (INSET), one probe per token.
+    return F.filter(space_tokens(text), lambda t: ~t.isin(*words))
 
 
 def term_tokens(text: Column) -> Column:

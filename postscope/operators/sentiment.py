@@ -11,6 +11,9 @@ the score is the mean over scored words, 0.0 without any, rounded to 6 decimals.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,17 @@ NEGATED_FACTOR = -0.5
 DECIMALS = 6
 
 
-def lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column]:
-    """(polarity map, intensity map) literals built from the averaged lexicon entries."""
+class Lexicon(NamedTuple):
+    """The averaged lexicon as expression literals: word -> polarity and word -> intensity."""
+
+    polarity: Column
+    intensity: Column
+    polarity_words: tuple[str, ...]
+    intensity_words: tuple[str, ...]
+
+
+def lexicon_maps(lexicon: DataFrame) -> Lexicon:
+    """The lexicon averaged per word, gathered after checking it is dictionary-sized."""
     words = lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(
         F.avg("polarity").alias("polarity"), F.avg("intensity").alias("intensity")
     )
@@ -37,7 +49,7 @@ def lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column]:
         raise ValueError(f"lexicon larger than {MAX_INLINE_LEXICON} words")
     pol = sorted((r["word"], float(r["polarity"])) for r in rows if r["polarity"] is not None)
     inten = sorted((r["word"], float(r["intensity"])) for r in rows if r["intensity"] is not None)
-    return _map_literal(pol), _map_literal(inten)
+    return Lexicon(_map_literal(pol), _map_literal(inten), tuple(w for w, _ in pol), tuple(w for w, _ in inten))
 
 
 def _map_literal(pairs) -> Column:
@@ -48,23 +60,23 @@ def _map_literal(pairs) -> Column:
     )
 
 
-def _lookup(m: Column, key: Column) -> Column:
-    return F.when(key.isNotNull(), F.try_element_at(m, key))
+def _lookup(m: Column, words: tuple[str, ...], key: Column) -> Column:
+    """``m[key]``, probing a hash set (INSET) first so only hits pay for the map scan."""
+    if not words:
+        return F.lit(None).cast("double")
+    return F.when(key.isin(*words), F.try_element_at(m, key))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``)."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def sentiment_score(text: Column, polarity: Column, intensity: Column) -> Column:
+def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     """The rounded polarity of ``text`` in [-1, 1]; 0.0 for NULL text or no lexicon hits.
 
     One left-to-right ``aggregate`` over the tokens carries the two previous tokens and the
-    running sum and count of scored words, so the tokenizer runs once per post and each token
-    costs two dictionary lookups.
+    running sum and count of scored words, so the tokenizer runs once per post. A token that is
+    not a lexicon word costs one hash-set probe; only hits look up values and check negations.
     """
     tokens = sentiment_tokens(text)
+    if not lexicon.polarity_words:
+        return F.when(text.isNull() | text.isNotNull(), F.lit(0.0))
     start = F.struct(
         F.lit(None).cast("string").alias("p1"),
         F.lit(None).cast("string").alias("p2"),
@@ -72,25 +84,24 @@ def sentiment_score(text: Column, polarity: Column, intensity: Column) -> Column
         F.lit(0).cast("long").alias("hits"),
     )
 
-    def token_score(token: Column, prev: Column, prev2: Column) -> Column:
-        p = _lookup(polarity, token)
-        boost = _lookup(intensity, prev)
-        raw = p * F.coalesce(boost, F.lit(1.0))
-        clamped = F.when(raw.isNotNull(), F.least(F.greatest(raw, F.lit(-1.0)), F.lit(1.0)))
+    def hit_score(token: Column, prev: Column, prev2: Column) -> Column:
+        p = F.try_element_at(lexicon.polarity, token)
+        boost = _lookup(lexicon.intensity, lexicon.intensity_words, prev)
+        clamped = F.least(F.greatest(p * F.coalesce(boost, F.lit(1.0)), F.lit(-1.0)), F.lit(1.0))
         negated = F.coalesce(is_negation(prev), F.lit(False)) | (
             boost.isNotNull() & F.coalesce(is_negation(prev2), F.lit(False))
         )
         return F.when(negated, clamped * NEGATED_FACTOR).otherwise(clamped)
 
     def step(acc: Column, token: Column) -> Column:
-        return _let(
-            token_score(token, acc.getField("p1"), acc.getField("p2")),
-            lambda s: F.struct(
-                token.alias("p1"),
-                acc.getField("p1").alias("p2"),
-                (acc.getField("total") + F.coalesce(s, F.lit(0.0))).alias("total"),
-                (acc.getField("hits") + F.when(s.isNull(), 0).otherwise(1)).alias("hits"),
-            ),
+        hit = token.isin(*lexicon.polarity_words)
+        total = acc.getField("total")
+        hits = acc.getField("hits")
+        return F.struct(
+            token.alias("p1"),
+            acc.getField("p1").alias("p2"),
+            F.when(hit, total + hit_score(token, acc.getField("p1"), acc.getField("p2"))).otherwise(total).alias("total"),
+            F.when(hit, hits + 1).otherwise(hits).alias("hits"),
         )
 
     def finish(acc: Column) -> Column:
@@ -100,39 +111,41 @@ def sentiment_score(text: Column, polarity: Column, intensity: Column) -> Column
     return F.coalesce(F.aggregate(tokens, start, step, finish), F.lit(0.0))
 
 
-def with_sentiment(df: DataFrame, text: Column, polarity: Column, intensity: Column, name: str = "sentiment") -> DataFrame:
+def with_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, name: str = "sentiment") -> DataFrame:
     """``df`` plus the ``sentiment_score`` of ``text``."""
-    return df.withColumn(name, sentiment_score(text, polarity, intensity))
+    return df.withColumn(name, sentiment_score(text, lexicon))
 
 
 def scored_core(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The working post table with a ``sentiment`` column."""
-    pol, inten = lexicon_maps(lexicon)
-    return with_sentiment(tweet_core(tweets), F.col("just_text"), pol, inten)
+    return with_sentiment(tweet_core(tweets), F.col("just_text"), lexicon_maps(lexicon))
 
 
 def sentiment_polarity(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    pol, inten = lexicon_maps(lexicon)
-    return with_sentiment(tweets.select("id", visible_text(tweets).alias("just_text")), F.col("just_text"), pol, inten).select(
-        "id", "sentiment"
-    )
+    rows = tweets.select("id", visible_text(tweets).alias("just_text"))
+    return with_sentiment(rows, F.col("just_text"), lexicon_maps(lexicon)).select("id", "sentiment")
 
 
 def _scored_rows(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    pol, inten = lexicon_maps(lexicon)
     rows = tweets.select("id", "user_id", "screen_name", "created_at", visible_text(tweets).alias("just_text"))
-    return with_sentiment(rows, F.col("just_text"), pol, inten)
+    return with_sentiment(rows, F.col("just_text"), lexicon_maps(lexicon))
 
 
 def sentiment_ranked(tweets: DataFrame, lexicon: DataFrame, positive: bool) -> DataFrame:
     """Posts with sentiment >= 0 (most positive first) or < 0 (most negative first), numbered."""
-    rows = _scored_rows(tweets, lexicon).select("id", "screen_name", "just_text", "sentiment")
+    # Scored once and kept (memory, spilling to disk) so the filter and the sort's range
+    # sampling read the score instead of re-running the scorer.
+    scored = _scored_rows(tweets, lexicon).select("id", "screen_name", "just_text", "sentiment")
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     s = F.col("sentiment")
-    rows = rows.where(s >= 0.0) if positive else rows.where(s < 0.0)
+    rows = scored.where(s >= 0.0) if positive else scored.where(s < 0.0)
     order = [s.desc() if positive else s.asc()] + [
         F.col(c).asc_nulls_first() for c in ("id", "screen_name", "just_text")
     ]
-    return with_positions(rows, order).select("position", "id", "screen_name", "just_text", "sentiment")
+    try:
+        return with_positions(rows, order).select("position", "id", "screen_name", "just_text", "sentiment")
+    finally:
+        scored.unpersist()
 
 
 def sentiment_histogram(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -162,6 +175,7 @@ def sentiment_by_account(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "Lexicon",
     "lexicon_maps",
     "scored_core",
     "sentiment_by_account",

@@ -18,6 +18,7 @@ from postscope.sources.tables import (
     read_stopwords,
     read_tweet_user,
     read_tweets,
+    spread,
     table_path,
     write_table,
 )
@@ -28,7 +29,7 @@ PROFILE_COUNT_COLUMNS = ("tweet_count", "retweet_count", "public_count", "mentio
 
 def _tweets(spark: SparkSession, base: str) -> DataFrame:
     pin_utc(spark)
-    return read_tweets(spark, table_path(base, "tweets"))
+    return spread(read_tweets(spark, table_path(base, "tweets")))
 
 
 def _stopwords(spark: SparkSession, base: str) -> DataFrame:
@@ -43,7 +44,8 @@ def _lexicon(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_tweets(spark: SparkSession, base: str) -> DataFrame:
-    return _tweets(spark, base)
+    pin_utc(spark)
+    return read_tweets(spark, table_path(base, "tweets"))
 
 
 def scan_user_profile(spark: SparkSession, base: str) -> DataFrame:

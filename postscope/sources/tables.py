@@ -130,3 +130,18 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
         for e in sorted(entries):
             digest.update(e.encode("utf-8"))
     return digest.hexdigest()[:32]
+
+
+def spread(df: DataFrame, key: str = "id") -> DataFrame:
+    """Hash-spread ``df`` over the cluster when its scan yields fewer partitions than cores.
+
+    A table stored as one large row group is read by a single task however many cores there
+    are; spreading it by ``key`` lets the per-row work (text slicing, tokenizing, scoring) run
+    in parallel. A scan of many files already has enough partitions and is returned unchanged.
+    Projections and filters are still pushed below the exchange into the scan.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, key)

@@ -92,9 +92,9 @@ def ingest_tweet_core(spark, folder, out=None, checkpoint=None, pattern="tweets*
 def score_arriving_posts(spark, folder, lexicon: DataFrame, out=None, checkpoint=None, pattern="tweets*.parquet") -> DataFrame:
     """Append (id, sentiment) of arriving posts; the lexicon is fixed for the run."""
     out, checkpoint = _locations(spark, "sentiment_polarity_stream", folder, pattern, out, checkpoint)
-    polarity, intensity = lexicon_maps(lexicon)
+    words = lexicon_maps(lexicon)
     posts = read_tweet_stream(spark, folder, pattern)
-    scored = posts.select("id", sentiment_score(visible_text(posts), polarity, intensity).alias("sentiment"))
+    scored = posts.select("id", sentiment_score(visible_text(posts), words).alias("sentiment"))
     _append(scored, out, checkpoint, "sentiment_polarity_stream")
     return spark.read.parquet(out)
 

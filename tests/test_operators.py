@@ -135,10 +135,10 @@ def test_sentiment_rules(spark):
         [("good", 0.7, None), ("good", 0.5, None), ("very", None, 2.0), ("bad", -0.4, None)],
         "word string, polarity double, intensity double",
     )
-    pol, inten = sentiment.lexicon_maps(lexicon)
+    words = sentiment.lexicon_maps(lexicon)
     texts = ["good", "not good", "table", None, "very good", "not very bad", "don't bad", "good bad", "don’t bad"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    out = [r.s for r in df.select(sentiment.sentiment_score(F.col("t"), pol, inten).alias("s")).collect()]
+    out = [r.s for r in df.select(sentiment.sentiment_score(F.col("t"), words).alias("s")).collect()]
     assert out == [0.6, -0.3, 0.0, 0.0, 1.0, 0.4, 0.2, 0.1, -0.4]
 
 
