@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postscope.functions.text import public_handle, reply_handles, retweet_handle
 from postscope.functions.time import utc_year
+from postscope.operators.prepare import filter_null_sentinel
 
 # Handles must be seen more than this many times to enter the public, reply and retweet tables.
 HANDLE_THRESHOLD = 5
@@ -63,7 +64,7 @@ def replies_received(tweets: DataFrame) -> DataFrame:
     """Replies per addressee; NULL and the literal string 'null' are not addressees."""
     who = F.col("in_reply_to_screen_name")
     return (
-        tweets.where(who != F.lit("null"))
+        filter_null_sentinel(tweets, "in_reply_to_screen_name")
         .groupBy(who.alias("screen_name"))
         .agg(F.count(F.lit(1)).alias("replies_received"))
     )

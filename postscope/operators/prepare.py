@@ -112,6 +112,11 @@ def explode_mentions(tweets: DataFrame) -> DataFrame:
     )
 
 
+def filter_null_sentinel(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is neither NULL nor the literal string 'null' ('NULL' is kept)."""
+    return df.where(F.col(column) != F.lit("null"))
+
+
 def public_tweets(tweets: DataFrame) -> DataFrame:
     """Posts whose text starts with '.@' (made public on purpose)."""
     return tweets.where(F.col("text").startswith(".@")).select("id", F.col("text").alias("full_text"))

@@ -218,3 +218,94 @@ def histogram_by(df: DataFrame, group_col: str, value_col: str, bins: int = BINS
         (F.col("lo0") + F.col("bin") * F.col("width")).alias("hi"),
         F.coalesce("cnt", F.lit(0).cast("long")).alias("cnt"),
     )
+
+
+# --- rank-based summaries of one column ---------------------------------------------------
+
+
+def _ranked_values(df: DataFrame, value_col: str) -> tuple[DataFrame, int]:
+    """(value, w, lo_rank) per distinct non-NULL value in ascending order, and the count n.
+
+    ``lo_rank`` is the 0-based rank of the value's first occurrence; the value covers ranks
+    ``lo_rank`` to ``lo_rank + w - 1``.
+    """
+    values = df.select(F.col(value_col).alias("value")).where(F.col("value").isNotNull())
+    distinct = values.groupBy("value").agg(F.count(F.lit(1)).alias("w"))
+    ranked = with_weight_before(distinct, [F.col("value")], "w", "lo_rank")
+    n = ranked.agg(F.sum("w")).first()[0] or 0
+    return ranked, int(n)
+
+
+def values_at_ranks(df: DataFrame, value_col: str, ranks: Sequence[int]) -> dict[int, object]:
+    """The values at the given 0-based ranks of the ascending non-NULL values (missing ranks absent)."""
+    spark = df.sparkSession
+    ranked, _ = _ranked_values(df, value_col)
+    wanted = spark.createDataFrame([(int(r),) for r in sorted(set(ranks))], "rank long")
+    hits = ranked.join(
+        F.broadcast(wanted), (wanted["rank"] >= ranked["lo_rank"]) & (wanted["rank"] < ranked["lo_rank"] + ranked["w"])
+    )
+    return {r["rank"]: r["value"] for r in hits.select("rank", "value").collect()}
+
+
+def value_at_offset(df: DataFrame, value_col: str, offset: int):
+    """The value at 0-based ``offset`` of the ascending values, or None past the end."""
+    return values_at_ranks(df, value_col, [offset]).get(int(offset))
+
+
+def quartile_ends(n: int) -> list[tuple[str, int]]:
+    """(label, 0-based rank) of the last value of each of four ordered buckets of n values.
+
+    Buckets differ in size by at most one, earlier ones larger (as ``ntile(4)``); bucket q ends at
+    1-based rank q*floor(n/4)+min(q, n mod 4). Empty buckets give no entry.
+    """
+    out = []
+    for q in (1, 2, 3, 4):
+        size = n // 4 + (1 if q <= n % 4 else 0)
+        if size > 0:
+            out.append((f"P{25 * q}", q * (n // 4) + min(q, n % 4) - 1))
+    return out
+
+
+def ntile_buckets(df: DataFrame, order_col: str, buckets: int = 4, name: str = "bucket") -> DataFrame:
+    """``df`` plus the ``ntile(buckets)`` bucket of each row in ascending ``order_col`` order.
+
+    Positions come from the distributed global order; the bucket follows from the position and
+    the row count, so no window holds the whole table.
+    """
+    from postscope.operators.ordering import with_positions
+
+    n = df.count()
+    ranked = with_positions(df, [F.col(order_col).asc_nulls_first()], "_nt_pos")
+    size, extra = n // buckets, n % buckets
+    big = (size + 1) * extra  # rows held by the larger leading buckets
+    pos = F.col("_nt_pos") - 1
+    bucket = F.when(pos < big, pos / (size + 1)).otherwise(F.lit(extra) + (pos - big) / F.lit(max(size, 1)))
+    return ranked.select(*[F.col(c) for c in df.columns], (F.floor(bucket) + 1).cast("int").alias(name))
+
+
+def descriptive_stats(df: DataFrame, value_col: str) -> DataFrame:
+    """(stat, value) rows COUNT, MEAN, MEDIAN, MODE, MIN, MAX, P25..P100 of a numeric column.
+
+    Works on tables of any size: COUNT, MEAN, MIN and MAX are one aggregation, MODE is the
+    top row of a grouped count (ties to the smallest value), and MEDIAN (0-based position
+    floor(n/2)) and the quartile ends are picked by rank from the distributed sorted values.
+    MEAN is truncated toward zero. NULLs are ignored.
+    """
+    spark = df.sparkSession
+    v = F.col(value_col)
+    basic = df.agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
+    n = int(basic["n"])
+    rows: list[tuple[str, object]] = [("COUNT", n)]
+    if n:
+        mode = (
+            df.where(v.isNotNull())
+            .groupBy(v.alias("value"))
+            .agg(F.count(F.lit(1)).alias("c"))
+            .orderBy(F.col("c").desc(), F.col("value").asc())
+            .first()["value"]
+        )
+        ranks = quartile_ends(n)
+        picked = values_at_ranks(df, value_col, [n // 2] + [r for _, r in ranks])
+        rows += [("MEAN", int(basic["mean"])), ("MEDIAN", picked[n // 2]), ("MODE", mode), ("MIN", basic["lo"]), ("MAX", basic["hi"])]
+        rows += [(label, picked[r]) for label, r in ranks]
+    return spark.createDataFrame([(s, None if x is None else float(x)) for s, x in rows], "stat string, value double")

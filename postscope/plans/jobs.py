@@ -7,12 +7,13 @@ Every job takes ``(spark, base)`` where ``base`` is the folder holding ``tweets.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.operators import activity, interactions, prepare, sentiment, stats, words
 from postscope.operators.ordering import with_positions
-from postscope.session import pin_utc, state_path
+from postscope.session import pin_utc, scratch_path, state_path
 from postscope.sources.tables import (
     read_lexicon,
     read_stopwords,
@@ -187,17 +188,28 @@ def interaction_edges(spark: SparkSession, base: str) -> DataFrame:
     return interactions.interaction_edges(_tweets(spark, base))
 
 
+def _store_profile(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Compute the profile from one aggregation of the posts and write it to ``out``.
+
+    The five count tables are slices of one aggregated table; it is kept (memory, spilling to
+    disk) while the profile is written, so the posts are scanned and shuffled once.
+    """
+    totals = interactions.interaction_totals(_tweets(spark, base)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(interactions.profile_from_totals(totals), out)
+    finally:
+        totals.unpersist()
+    return read_tweet_user(spark, out)
+
+
 def user_profile(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build the account profile and store it as a table with the stored-profile columns."""
-    profile = interactions.user_profile(_tweets(spark, base))
-    out = out or state_path(spark, "user_profile", table_path(base, "tweets"))
-    write_table(profile, out)
-    return read_tweet_user(spark, out)
+    return _store_profile(spark, base, out or state_path(spark, "user_profile", table_path(base, "tweets")))
 
 
 def users_by_replies(spark: SparkSession, base: str) -> DataFrame:
     """The built profile from least to most replied-to (NULL counts first), numbered."""
-    profile = interactions.user_profile(_tweets(spark, base))
+    profile = _store_profile(spark, base, scratch_path(spark, "profile"))
     order = [F.col("replies_received").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in interactions.PROFILE_COLUMNS if c != "replies_received"
     ]
@@ -215,7 +227,7 @@ def users_by_retweets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def describe_users(spark: SparkSession, base: str) -> DataFrame:
-    profile = interactions.user_profile(_tweets(spark, base))
+    profile = _store_profile(spark, base, scratch_path(spark, "profile"))
     return stats.describe(profile, PROFILE_COUNT_COLUMNS)
 
 

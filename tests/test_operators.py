@@ -150,3 +150,33 @@ def test_positive_and_negative_partition_the_posts(spark, tables_dir):
     neg = jobs.negative_tweets(spark, tables_dir)
     assert pos.count() + neg.count() == total
     assert pos.where("sentiment < 0").count() == 0 and neg.where("sentiment >= 0").count() == 0
+
+
+def test_descriptive_stats_any_size(spark):
+    df = spark.createDataFrame([(v,) for v in [1, 2, 3, 4, None]], "v long")
+    out = {r.stat: r.value for r in stats.descriptive_stats(df, "v").collect()}
+    assert out == {"COUNT": 4, "MEAN": 2, "MEDIAN": 3, "MODE": 1, "MIN": 1, "MAX": 4, "P25": 1, "P50": 2, "P75": 3, "P100": 4}
+
+
+def test_value_at_offset(spark):
+    df = spark.createDataFrame([(v,) for v in [5, 1, 3, 3]], "v long")
+    assert [stats.value_at_offset(df, "v", k) for k in range(5)] == [1, 3, 3, 5, None]
+
+
+@pytest.mark.parametrize("n", [1, 3, 4, 10, 23])
+def test_ntile_buckets_match_ntile(spark, n):
+    rows = [(i, (i * 7) % n) for i in range(n)]
+    df = spark.createDataFrame(rows, "k long, v long")
+    out = {r.k: r.bucket for r in stats.ntile_buckets(df, "k").collect()}
+    size, extra = n // 4, n % 4
+    expected = {}
+    for pos in range(n):
+        expected[pos] = pos // (size + 1) + 1 if pos < (size + 1) * extra else extra + (pos - (size + 1) * extra) // max(size, 1) + 1
+    assert out == expected
+
+
+def test_view_sql(spark):
+    from postscope.sources.views import view_sql
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, s string")
+    assert view_sql(df, "pairs", "SELECT s FROM pairs WHERE id > 1").collect()[0].s == "b"
