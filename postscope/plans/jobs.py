@@ -365,10 +365,10 @@ TOPIC_ROUNDS = 10
 def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int = TOPIC_ROUNDS, seed: int = 0):
     """The NMF topic model of the posts' stop-word-free texts, fitted once per input and stored.
 
-    Returns ``(vocabulary, W, H)`` as stored tables: ``vocabulary(term_id, term)``,
-    ``W(doc, w0..)`` per post id and ``H(term, h0..)`` per term id. The fit is kept under the
-    shared checkpoint folder, keyed by the input files and the parameters, so the topic jobs
-    reuse one fit.
+    Returns ``(W, H)`` as stored tables: ``W(doc, w0..)`` per post id and ``H(term, h0..)`` per
+    term. Terms are the topic-model terms of ``vocabulary`` keyed by their text, so the fit needs
+    no global numbering of the vocabulary. The fit is kept under the shared checkpoint folder,
+    keyed by the input files and the parameters, so the topic jobs reuse one fit.
     """
     from postscope.operators.topics import fit_nmf
     from postscope.sources.tables import fingerprint
@@ -378,18 +378,14 @@ def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int =
     root = state_path(spark, "topic_model", key)
     done = f"{root}/complete"
     if not _exists(spark, done):
-        tweets, stopwords = _tweets(spark, base), _stopwords(spark, base)
-        vocab = words.vocabulary(tweets, stopwords)
-        write_table(vocab, f"{root}/vocabulary")
-        vocab = spark.read.parquet(f"{root}/vocabulary")
-        entries = words.doc_term_matrix(tweets, stopwords, vocab)
+        entries = words.post_terms(_tweets(spark, base), _stopwords(spark, base))
         # A post fetched twice has the same text: one document per post id.
-        X = entries.groupBy(F.col("id").alias("doc"), F.col("term_id").alias("term")).agg(F.max("cnt").alias("value"))
+        X = entries.groupBy(F.col("id").alias("doc"), "term").agg(F.max("cnt").alias("value"))
         model = fit_nmf(X, k=k, max_iter=max_iter, seed=seed)
         write_table(model.W, f"{root}/W")
         write_table(model.H, f"{root}/H")
         write_table(spark.createDataFrame([(len(model.losses),)], "rounds int"), done)
-    return spark.read.parquet(f"{root}/vocabulary"), spark.read.parquet(f"{root}/W"), spark.read.parquet(f"{root}/H")
+    return spark.read.parquet(f"{root}/W"), spark.read.parquet(f"{root}/H")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -407,7 +403,7 @@ def _weights_long(df: DataFrame, key: str, prefix: str, k: int) -> DataFrame:
 
 def nmf_doc_topics(spark: SparkSession, base: str, k: int = TOPICS) -> DataFrame:
     """(id, topic, weight): every post's weight on each topic; posts without terms weigh 0."""
-    _, W, _ = topic_model(spark, base, k)
+    W, _ = topic_model(spark, base, k)
     ids = _tweets(spark, base).select(F.col("id").alias("doc")).distinct()
     return _weights_long(ids.join(W, "doc", "left"), "doc", "w", k).withColumnRenamed("doc", "id")
 
@@ -416,13 +412,11 @@ def topic_top_terms(spark: SparkSession, base: str, k: int = TOPICS, n: int = TO
     """(topic, rank, term, weight): the ``n`` heaviest terms of each topic, rank 1 heaviest."""
     from pyspark.sql import Window
 
-    vocab, _, H = topic_model(spark, base, k)
+    _, H = topic_model(spark, base, k)
     long = _weights_long(H, "term", "h", k)
     by_topic = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term").asc())
     top = long.withColumn("rank", F.row_number().over(by_topic)).where(F.col("rank") <= n)
-    return top.join(vocab, top["term"] == vocab["term_id"]).select(
-        "topic", F.col("rank").cast("int").alias("rank"), vocab["term"].alias("term"), "weight"
-    )
+    return top.select("topic", F.col("rank").cast("int").alias("rank"), "term", "weight")
 
 
 def topic_share_by_year(spark: SparkSession, base: str, k: int = TOPICS) -> DataFrame:
@@ -431,7 +425,7 @@ def topic_share_by_year(spark: SparkSession, base: str, k: int = TOPICS) -> Data
 
     from postscope.functions.time import utc_year
 
-    _, W, _ = topic_model(spark, base, k)
+    W, _ = topic_model(spark, base, k)
     years = _tweets(spark, base).groupBy(F.col("id").alias("doc")).agg(F.min("created_at").alias("created_at"))
     posts = years.join(W, "doc").select(utc_year(F.col("created_at")).alias("year"), *[f"w{i}" for i in range(k)])
     sums = posts.groupBy("year").agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in range(k)])
