@@ -6,7 +6,9 @@ ASCII apostrophes of the lower-cased text; a word's polarity is the mean of its
 and an intensifier's multiplier the mean of its intensity entries; a scored word is multiplied
 by the intensity of the token right before it and clamped to [-1, 1]; it is multiplied by -0.5
 when the token before it, or before its intensifier, is a negation ('no', 'not', 'never', *n't);
-the score is the mean over scored words, 0.0 without any, rounded to 6 decimals.
+the score is the mean over scored words, 0.0 without any, rounded to 6 decimals (Spark's
+``round``: half away from zero on the shortest decimal form of the double, so a mean printed as
+0.2619875 becomes 0.261988).
 """
 
 from __future__ import annotations

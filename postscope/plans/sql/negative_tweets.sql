@@ -21,7 +21,7 @@ ctx AS (
   SELECT rk, pos, tok, lag(tok, 1) OVER (PARTITION BY rk ORDER BY pos) AS p1, lag(tok, 2) OVER (PARTITION BY rk ORDER BY pos) AS p2 FROM toks
 ),
 scored AS (
-  SELECT ctx.rk,
+  SELECT ctx.rk, ctx.pos,
     CASE WHEN (coalesce(p1 IN ('no', 'not', 'never') OR ends_with(p1, 'n''t'), false))
            OR (b.intensity IS NOT NULL AND coalesce(p2 IN ('no', 'not', 'never') OR ends_with(p2, 'n''t'), false))
          THEN -0.5 * least(greatest(a.polarity * coalesce(b.intensity, 1.0), -1.0), 1.0)
@@ -29,7 +29,10 @@ scored AS (
   FROM ctx JOIN lex a ON a.word = ctx.tok AND a.polarity IS NOT NULL
   LEFT JOIN lex b ON b.word = ctx.p1 AND b.intensity IS NOT NULL
 ),
-per_row AS (SELECT rk, round(avg(s), 6) AS sentiment FROM scored GROUP BY rk),
+per_row AS (
+  -- Mean in token order, rounded half away from zero on its shortest decimal form.
+  SELECT rk, round(((sum(s ORDER BY pos)) / count(*))::VARCHAR::DECIMAL(38, 18), 6)::DOUBLE AS sentiment FROM scored GROUP BY rk
+),
 sent AS (SELECT rows.*, coalesce(per_row.sentiment, 0.0) AS sentiment FROM rows LEFT JOIN per_row USING (rk))
 SELECT row_number() OVER (ORDER BY sentiment ASC, id ASC NULLS FIRST, screen_name ASC NULLS FIRST, just_text ASC NULLS FIRST) AS position,
   id, screen_name, just_text, sentiment
