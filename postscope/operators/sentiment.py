@@ -133,52 +133,84 @@ def _scored_rows(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     return with_sentiment(rows, F.col("just_text"), lexicon_maps(lexicon))
 
 
-def sentiment_ranked(tweets: DataFrame, lexicon: DataFrame, positive: bool) -> DataFrame:
-    """Posts with sentiment >= 0 (most positive first) or < 0 (most negative first), numbered."""
-    # Scored once and kept (memory, spilling to disk) so the filter and the sort's range
-    # sampling read the score instead of re-running the scorer.
-    scored = _scored_rows(tweets, lexicon).select("id", "screen_name", "just_text", "sentiment")
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+def ranked_by_sentiment(scored: DataFrame, positive: bool) -> DataFrame:
+    """Posts of a scored table with sentiment >= 0 (most positive first) or < 0 (most negative
+    first), numbered by a distributed global order; ties by id, screen_name, just_text."""
     s = F.col("sentiment")
-    rows = scored.where(s >= 0.0) if positive else scored.where(s < 0.0)
+    rows = scored.select("id", "screen_name", "just_text", "sentiment")
+    rows = rows.where(s >= 0.0) if positive else rows.where(s < 0.0)
     order = [s.desc() if positive else s.asc()] + [
         F.col(c).asc_nulls_first() for c in ("id", "screen_name", "just_text")
     ]
+    return with_positions(rows, order).select("position", "id", "screen_name", "just_text", "sentiment")
+
+
+def sentiment_ranked(tweets: DataFrame, lexicon: DataFrame, positive: bool) -> DataFrame:
+    """``ranked_by_sentiment`` of freshly scored posts.
+
+    The scores are kept (memory, spilling to disk) so the filter and the sort's range sampling
+    read them instead of re-running the scorer.
+    """
+    scored = _scored_rows(tweets, lexicon).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return with_positions(rows, order).select("position", "id", "screen_name", "just_text", "sentiment")
+        return ranked_by_sentiment(scored, positive)
     finally:
         scored.unpersist()
 
 
-def sentiment_histogram(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return histogram(sentiment_polarity(tweets, lexicon), "sentiment")
-
-
-def sentiment_histogram_by_year(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    rows = _scored_rows(tweets, lexicon).select(utc_year(F.col("created_at")).alias("year"), "sentiment")
+def histogram_by_year(scored: DataFrame) -> DataFrame:
+    """Per UTC year, sentiment in ten equal-width bins over that year's own range."""
+    rows = scored.select(utc_year(_epoch(scored)).alias("year"), "sentiment")
     return histogram_by(rows, "year", "sentiment")
 
 
-def sentiment_by_year(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    rows = _scored_rows(tweets, lexicon)
-    return rows.groupBy(utc_year(F.col("created_at")).alias("year")).agg(
+def mean_by_year(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(utc_year(_epoch(scored)).alias("year")).agg(
         F.count(F.lit(1)).alias("posts"), F.avg("sentiment").alias("mean_sentiment")
     )
 
 
-def sentiment_by_account(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+def mean_by_account(scored: DataFrame) -> DataFrame:
     """Posts and mean sentiment per author, labelled with the handle of its earliest post."""
-    rows = _scored_rows(tweets, lexicon)
-    return rows.groupBy("user_id").agg(
+    return scored.groupBy("user_id").agg(
         earliest_label(F.col("screen_name"), F.col("id")).alias("screen_name"),
         F.count(F.lit(1)).alias("posts"),
         F.avg("sentiment").alias("mean_sentiment"),
     )
 
 
+def _epoch(scored: DataFrame) -> Column:
+    """Epoch seconds of ``created_at``, whether stored as a timestamp or as seconds."""
+    from pyspark.sql import types as T
+
+    if isinstance(scored.schema["created_at"].dataType, T.TimestampType):
+        return F.unix_seconds(F.col("created_at"))
+    return F.col("created_at")
+
+
+def sentiment_histogram(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return histogram(sentiment_polarity(tweets, lexicon), "sentiment")
+
+
+def sentiment_histogram_by_year(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return histogram_by_year(_scored_rows(tweets, lexicon))
+
+
+def sentiment_by_year(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return mean_by_year(_scored_rows(tweets, lexicon))
+
+
+def sentiment_by_account(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+    return mean_by_account(_scored_rows(tweets, lexicon))
+
+
 __all__ = [
     "Lexicon",
+    "histogram_by_year",
     "lexicon_maps",
+    "mean_by_account",
+    "mean_by_year",
+    "ranked_by_sentiment",
     "scored_core",
     "sentiment_by_account",
     "sentiment_by_year",

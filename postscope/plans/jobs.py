@@ -7,6 +7,8 @@ Every job takes ``(spark, base)`` where ``base`` is the folder holding ``tweets.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ from postscope.sources.tables import (
     write_table,
 )
 
+_LOG = logging.getLogger("postscope")
+
+# Part of the key of every stored derived table; raise it when what a stored table holds changes.
+STORED_FORMAT = "2"
+
 TWEET_NUMERIC_COLUMNS = ("id", "favorite_count", "retweet_count", "text_start", "text_stop")
 PROFILE_COUNT_COLUMNS = ("tweet_count", "retweet_count", "public_count", "mention_count", "replies_received")
 
@@ -60,15 +67,17 @@ def schema_profile(spark: SparkSession, base: str) -> DataFrame:
 def tweet_core(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Ingest the raw posts into the working post table and store it.
 
-    The non-null counts of every input and output column are observed during the write itself
-    and logged as the data-quality report; the stored table is returned.
+    The type and non-null count of every input and output column are observed during the write
+    itself (no extra scan), logged, and stored as the table ``<out>_report``; the stored working
+    table is returned.
     """
     tweets = _tweets(spark, base)
     out = out or state_path(spark, "tweet_core", table_path(base, "tweets"))
     core, before, after = prepare.observed_tweet_core(tweets)
     write_table(core, out)
     report = tweet_core_report(before.get, after.get, core.schema)
-    _log(spark, "tweet_core column report: " + "; ".join(f"{r[0]}:{r[1]}:{r[2]}:{r[3]}" for r in report))
+    _LOG.info("tweet_core column report: %s", "; ".join(f"{r[0]}:{r[1]}:{r[2]}:{r[3]}" for r in report))
+    write_table(spark.createDataFrame(report, "stage string, column_name string, dtype string, non_null long"), f"{out}_report")
     return spark.read.parquet(out)
 
 
@@ -81,9 +90,22 @@ def tweet_core_report(before: dict, after: dict, core_schema) -> list[tuple[str,
     return rows
 
 
-def _log(spark: SparkSession, message: str) -> None:
-    jvm = spark.sparkContext._jvm
-    jvm.org.apache.log4j.LogManager.getLogger("postscope").info(message)
+def stored_once(spark: SparkSession, job: str, key: str, build) -> DataFrame:
+    """A table derived from the inputs, built by ``build()`` once per ``key`` and reused after.
+
+    Each build writes to a fresh folder and only then records it in a small marker table, so a
+    reader never sees a half-written table and two concurrent builds cannot clobber each other.
+    """
+    import uuid
+
+    root = state_path(spark, job, key)
+    marker = f"{root}/current"
+    if _exists(spark, f"{marker}/_SUCCESS"):
+        return spark.read.parquet(spark.read.parquet(marker).first()["path"])
+    path = f"{root}/{uuid.uuid4().hex}"
+    write_table(build(), path)
+    write_table(spark.createDataFrame([(path,)], "path string"), marker)
+    return spark.read.parquet(path)
 
 
 def normalize_ids(spark: SparkSession, base: str) -> DataFrame:
@@ -327,32 +349,47 @@ def doc_term_matrix(spark: SparkSession, base: str) -> DataFrame:
 # --- sentiment --------------------------------------------------------------------------
 
 
+def scored_posts(spark: SparkSession, base: str) -> DataFrame:
+    """The working post table with its ``sentiment`` column, stored once per input.
+
+    Scoring is the expensive per-row step of every sentiment job; the scored table is written
+    under the checkpoint folder, keyed by the post and lexicon files, and reused by the others.
+    """
+    from postscope.sources.tables import fingerprint
+
+    key = f"{fingerprint(spark, table_path(base, 'tweets'), table_path(base, 'lexicon'))}-f{STORED_FORMAT}"
+    return stored_once(
+        spark, "scored_posts", key, lambda: sentiment.scored_core(_tweets(spark, base), _lexicon(spark, base))
+    )
+
+
 def sentiment_polarity(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.sentiment_polarity(_tweets(spark, base), _lexicon(spark, base))
+    """Every post's lexicon score, kept in the stored scored working table."""
+    return scored_posts(spark, base).select("id", "sentiment")
 
 
 def positive_tweets(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.sentiment_ranked(_tweets(spark, base), _lexicon(spark, base), positive=True)
+    return sentiment.ranked_by_sentiment(scored_posts(spark, base), positive=True)
 
 
 def negative_tweets(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.sentiment_ranked(_tweets(spark, base), _lexicon(spark, base), positive=False)
+    return sentiment.ranked_by_sentiment(scored_posts(spark, base), positive=False)
 
 
 def sentiment_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.sentiment_histogram(_tweets(spark, base), _lexicon(spark, base))
+    return stats.histogram(scored_posts(spark, base), "sentiment")
 
 
 def sentiment_histogram_by_year(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.sentiment_histogram_by_year(_tweets(spark, base), _lexicon(spark, base))
+    return sentiment.histogram_by_year(scored_posts(spark, base))
 
 
 def sentiment_by_year(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.sentiment_by_year(_tweets(spark, base), _lexicon(spark, base))
+    return sentiment.mean_by_year(scored_posts(spark, base))
 
 
 def sentiment_by_account(spark: SparkSession, base: str) -> DataFrame:
-    return sentiment.sentiment_by_account(_tweets(spark, base), _lexicon(spark, base))
+    return sentiment.mean_by_account(scored_posts(spark, base))
 
 
 # --- topics -----------------------------------------------------------------------------
@@ -374,7 +411,7 @@ def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int =
     from postscope.sources.tables import fingerprint
 
     tweets_path, stop_path = table_path(base, "tweets"), table_path(base, "stopwords")
-    key = f"{fingerprint(spark, tweets_path, stop_path)}-k{k}-i{max_iter}-s{seed}"
+    key = f"{fingerprint(spark, tweets_path, stop_path)}-k{k}-i{max_iter}-s{seed}-f{STORED_FORMAT}"
     root = state_path(spark, "topic_model", key)
     done = f"{root}/complete"
     if not _exists(spark, done):
