@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +40,9 @@ def _moments(values: DataFrame) -> DataFrame:
     )
 
 
-def _exact_quantiles(values: DataFrame, moments: DataFrame) -> DataFrame:
-    """(column_name, stat, value) for the interpolated 25%, 50% and 75% points."""
+def _exact_quantiles(values: DataFrame, counts: dict[str, int]) -> dict[tuple[str, str], float]:
+    """{(column_name, stat): value} for the interpolated 25%, 50% and 75% points."""
+    spark = values.sparkSession
     distinct = values.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("w")
     )
@@ -49,97 +51,84 @@ def _exact_quantiles(values: DataFrame, moments: DataFrame) -> DataFrame:
     cum = ranked.join(F.broadcast(starts), "column_name").select(
         "column_name", "value", (F.col("before") - F.col("start")).alias("lo_rank"), "w"
     )
-    quantile_rows = F.array(
-        *[F.struct(F.lit(f"{int(q * 100)}%").alias("stat"), F.lit(q).alias("q")) for q in QUANTILES]
-    )
-    targets = (
-        moments.where(F.col("count") > 0)
-        .select("column_name", "count", F.inline(quantile_rows))
-        .select("column_name", "stat", ((F.col("count") - 1) * F.col("q")).alias("pos"))
-        .select(
-            "column_name",
-            "stat",
-            "pos",
-            F.inline(
-                F.array(
-                    F.struct(F.lit("lo").alias("side"), F.floor("pos").alias("rank")),
-                    F.struct(F.lit("hi").alias("side"), F.ceil("pos").alias("rank")),
-                )
-            ),
-        )
-    )
+    wanted = []
+    for column, n in counts.items():
+        for q in QUANTILES:
+            pos = (n - 1) * q
+            lo = int(pos)
+            wanted += [(column, f"{int(q * 100)}%", pos, "lo", lo), (column, f"{int(q * 100)}%", pos, "hi", min(lo + 1, n - 1))]
+    if not wanted:
+        return {}
+    targets = spark.createDataFrame(wanted, "column_name string, stat string, pos double, side string, rank long")
     hits = cum.join(
         F.broadcast(targets),
         (cum["column_name"] == targets["column_name"])
         & (targets["rank"] >= cum["lo_rank"])
         & (targets["rank"] < cum["lo_rank"] + cum["w"]),
     ).select(targets["column_name"], "stat", "pos", "side", cum["value"])
-    picked = hits.groupBy("column_name", "stat", "pos").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("v_hi"),
-    )
-    frac = F.col("pos") - F.floor("pos")
-    return picked.select(
-        "column_name", "stat", (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * frac).alias("value")
-    )
-
-
-def _moments_long(moments: DataFrame) -> DataFrame:
-    items = F.array(
-        *[
-            F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("value"))
-            for s in ("count", "mean", "std", "min", "max")
-        ]
-    )
-    return moments.select("column_name", F.inline(items))
+    found = {(r["column_name"], r["stat"], r["side"]): (r["pos"], r["value"]) for r in hits.collect()}
+    out = {}
+    for (column, stat, side), (pos, value) in found.items():
+        if side != "lo":
+            continue
+        hi = found.get((column, stat, "hi"), (pos, value))[1]
+        out[(column, stat)] = value + (hi - value) * (pos - int(pos))
+    return out
 
 
-def _complete(df: DataFrame, summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Every (column, stat) pair, NULL where a statistic is undefined."""
-    spark = df.sparkSession
-    grid = spark.createDataFrame(
-        [(c, s) for c in columns for s in STATS], "column_name string, stat string"
-    )
-    return grid.join(summary, ["column_name", "stat"], "left").select(
-        "column_name",
-        "stat",
-        F.when(F.col("stat") == "count", F.coalesce("value", F.lit(0.0))).otherwise(F.col("value")).alias("value"),
-    )
+def _summary_table(spark, columns: Sequence[str], values: dict[tuple[str, str], float | None]) -> DataFrame:
+    rows = [(c, s, values.get((c, s))) for c in columns for s in STATS]
+    return spark.createDataFrame(rows, "column_name string, stat string, value double")
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, std (sample), min, exact interpolated 25/50/75% and max per column, NULLs skipped."""
-    values = _long_values(df, columns)
-    moments = _moments(values)
-    summary = _moments_long(moments).unionByName(_exact_quantiles(values, moments))
-    return _complete(df, summary, columns)
+    """count, mean, std (sample), min, exact interpolated 25/50/75% and max per column, NULLs skipped.
+
+    The long (column, value) table is kept (memory, spilling to disk) for its two uses: one
+    aggregation for the moments and the distributed rank selection for the quartiles. Only the
+    summary itself (8 values per column) reaches the driver.
+    """
+    spark = df.sparkSession
+    values = _long_values(df, columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        moments = {r["column_name"]: r for r in _moments(values).collect()}
+        summary: dict[tuple[str, str], float | None] = {}
+        for c in columns:
+            m = moments.get(c)
+            summary[(c, "count")] = float(m["count"]) if m else 0.0
+            for stat in ("mean", "std", "min", "max"):
+                summary[(c, stat)] = None if m is None or m[stat] is None else float(m[stat])
+        counts = {c: int(m["count"]) for c, m in moments.items() if m["count"]}
+        summary.update(_exact_quantiles(values, counts))
+    finally:
+        values.unpersist()
+    return _summary_table(spark, columns, summary)
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
     """As ``describe`` but quartiles from ``percentile_approx`` (rank error <= 1/accuracy), one pass."""
+    spark = df.sparkSession
     values = _long_values(df, columns)
     v = F.col("value")
-    moments = values.groupBy("column_name").agg(
+    rows = values.groupBy("column_name").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.percentile_approx(v, list(QUANTILES), accuracy).alias("qs"),
-    )
-    quant = moments.select(
-        "column_name",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(f"{int(q * 100)}%").alias("stat"), F.get("qs", i).alias("value"))
-                    for i, q in enumerate(QUANTILES)
-                ]
-            )
-        ),
-    )
-    summary = _moments_long(moments).unionByName(quant)
-    return _complete(df, summary, columns)
+    ).collect()
+    found = {r["column_name"]: r for r in rows}
+    summary: dict[tuple[str, str], float | None] = {}
+    for c in columns:
+        m = found.get(c)
+        summary[(c, "count")] = float(m["count"]) if m else 0.0
+        for stat in ("mean", "std", "min", "max"):
+            summary[(c, stat)] = None if m is None or m[stat] is None else float(m[stat])
+        for i, q in enumerate(QUANTILES):
+            qs = None if m is None else m["qs"]
+            summary[(c, f"{int(q * 100)}%")] = None if not qs or qs[i] is None else float(qs[i])
+    return _summary_table(spark, columns, summary)
 
 
 # --- histograms -------------------------------------------------------------------------
