@@ -68,3 +68,10 @@ def test_topic_jobs_shapes(spark, tables_dir):
     share = jobs.topic_share_by_year(spark, tables_dir)
     for r in share.groupBy("year").agg(F.sum("share").alias("s")).collect():
         assert abs(r.s - 1.0) < 1e-9
+
+
+def test_empty_matrix_gives_empty_factors(spark):
+    X = spark.createDataFrame([], "doc long, term string, value double")
+    model = fit_nmf(X, k=3, max_iter=2)
+    assert model.W.count() == 0 and model.H.count() == 0 and model.losses == []
+    assert model.H.schema["term"].dataType.simpleString() == "string"
