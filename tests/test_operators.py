@@ -180,3 +180,20 @@ def test_view_sql(spark):
 
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, s string")
     assert view_sql(df, "pairs", "SELECT s FROM pairs WHERE id > 1").collect()[0].s == "b"
+
+
+def test_salted_join_equals_plain_join(spark):
+    from postscope.operators import skew
+
+    # One key holds most rows of the big side; NULL and unmatched keys are included.
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 10 else f"k{i % 7}") for i in range(300)] + [(1000, None), (1001, "nomatch")],
+        "id long, key string",
+    )
+    small = spark.createDataFrame([("hot", 1), ("k0", 2), ("k3", 3), ("k3", 4)], "key string, v long")
+    counts = big.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    hot = skew.hot_keys(counts, "key", "n", partitions=4)
+    assert [r.key for r in hot.collect()] == ["hot"]
+    salted = sorted(tuple(r) for r in skew.salted_join(big, small, "key", hot, "id").collect())
+    plain = sorted(tuple(r) for r in big.join(small, "key").collect())
+    assert salted == plain
