@@ -66,3 +66,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created under ``scratch_path`` once nothing reads it."""
+    if "/postscope/scratch/" not in path:
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
