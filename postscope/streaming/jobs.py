@@ -76,8 +76,13 @@ def _replace_each_batch(df: DataFrame, out: str, checkpoint: str, name: str, fin
     _run(query)
 
 
+# Part of every default checkpoint location; raise it when a job's state or output layout changes,
+# so a new version starts fresh instead of resuming an incompatible checkpoint.
+STATE_FORMAT = "1"
+
+
 def _locations(spark: SparkSession, job: str, folder: str, pattern: str, out: str | None, checkpoint: str | None):
-    root = state_path(spark, job, f"{folder.rstrip('/')}/{pattern}")
+    root = state_path(spark, job, f"{folder.rstrip('/')}/{pattern}#{STATE_FORMAT}")
     return out or f"{root}/table", checkpoint or f"{root}/checkpoint"
 
 
