@@ -2,9 +2,8 @@
 
 Counts are plain ``groupBy`` aggregations, so Spark combines them map-side before the shuffle:
 a handle that receives a third of all mentions costs one partial row per task, not a hot
-partition. Labels that the reference picked arbitrarily are made deterministic: the name of a
-mentioned handle comes from its mention with the smallest (post id, position), and an author's
-handle from its post with the smallest id.
+partition. Labels are deterministic: the name of a mentioned handle comes from its mention with
+the smallest (post id, position), and an author's handle from its post with the smallest id.
 """
 
 from __future__ import annotations

@@ -69,7 +69,7 @@ def tweet_core(tweets: DataFrame) -> DataFrame:
 
 
 def normalize_ids(tweets: DataFrame) -> DataFrame:
-    """The three reference ids as exact longs and their twins as plain decimal text."""
+    """The reply and quote ids as exact longs and their twins as plain decimal text."""
     return tweets.select("id", *normalized_id_columns())
 
 
