@@ -256,3 +256,15 @@ def interaction_edges(tweets: DataFrame) -> DataFrame:
         .groupBy("user_id", "kind", "target")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
+
+
+def hashtag_counts(tweets: DataFrame) -> DataFrame:
+    """Uses per exact hashtag text across all posts (repeats included), combined map-side."""
+    tags = tweets.select(F.explode("entities.hashtags").alias("hashtag"))
+    return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def hashtag_counts_by_year(tweets: DataFrame) -> DataFrame:
+    """Uses per UTC year and exact hashtag text; summed over years they equal ``hashtag_counts``."""
+    tags = tweets.select("created_at", F.explode("entities.hashtags").alias("hashtag"))
+    return tags.groupBy(utc_year(F.col("created_at")).alias("year"), "hashtag").agg(F.count(F.lit(1)).alias("cnt"))

@@ -206,6 +206,14 @@ def retweet_counts(spark: SparkSession, base: str) -> DataFrame:
     return interactions.retweet_counts(_tweets(spark, base))
 
 
+def hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
+    return interactions.hashtag_counts(_tweets(spark, base))
+
+
+def hashtag_counts_by_year(spark: SparkSession, base: str) -> DataFrame:
+    return interactions.hashtag_counts_by_year(_tweets(spark, base))
+
+
 def interaction_edges(spark: SparkSession, base: str) -> DataFrame:
     return interactions.interaction_edges(_tweets(spark, base))
 
