@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
-from postscope.operators import activity, interactions
+from postscope.operators import activity, interactions, sentiment
 from postscope.sources.tables import read_tweets
 from postscope.streaming import jobs as streams
 
@@ -45,15 +45,22 @@ def test_counts_and_ingest_survive_restarts(spark, tables_dir):
     os.makedirs(folder)
     os.makedirs(folder + "-staging")
     posts, add = _split(spark, tables_dir, folder, 3)
-    out = {n: os.path.join(root, n) for n in ("core", "hours", "profile")}
+    out = {n: os.path.join(root, n) for n in ("core", "hours", "profile", "mentions", "scores")}
+    lexicon = spark.createDataFrame(
+        [("good", 0.7, None), ("bad", -0.6, None), ("very", None, 1.5)], "word string, polarity double, intensity double"
+    )
     ckpt = {n: os.path.join(root, n + "-ckpt") for n in out}
     for _ in range(3):
         add()
         core = streams.ingest_tweet_core(spark, folder, out["core"], ckpt["core"])
         hours = streams.count_hours(spark, folder, out["hours"], ckpt["hours"])
         profile = streams.maintain_profile(spark, folder, out["profile"], ckpt["profile"])
+        mentions = streams.count_mentions(spark, folder, out["mentions"], ckpt["mentions"])
+        scores = streams.score_arriving_posts(spark, folder, lexicon, out["scores"], ckpt["scores"])
     # A run with no new files changes nothing.
     core = streams.ingest_tweet_core(spark, folder, out["core"], ckpt["core"])
     assert core.count() == posts.count()
     assert diff(spark_rows(hours), spark_rows(activity.tweets_by(posts, "hour"))) == ""
     assert diff(spark_rows(profile), spark_rows(interactions.user_profile(posts))) == ""
+    assert diff(spark_rows(mentions), spark_rows(interactions.mention_counts(posts))) == ""
+    assert diff(spark_rows(scores), spark_rows(sentiment.sentiment_polarity(posts, lexicon))) == ""
