@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,19 +26,16 @@ _LOW_33_BITS = (1 << 33) - 1
 def _tagged_sorted_table(df: DataFrame, order: Sequence[Column], purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    # The sort samples its input for range bounds and then reads it again; keeping the input
-    # (memory, spilling to disk) lets the second pass skip recomputing it.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged = kept.orderBy(*order).select(
-            "*",
-            F.spark_partition_id().alias(PART),
-            # monotonically_increasing_id = partition index << 33 | record number in the partition
-            F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_33_BITS)).alias(INDEX),
-        )
-        tagged.write.mode("overwrite").parquet(path)
-    finally:
-        kept.unpersist()
+    # The sort samples its input for range bounds and then reads it again. Both passes start
+    # from the input's last shuffle, whose files Spark keeps between jobs; callers whose input is
+    # costly per row (such as freshly scored posts) persist it themselves.
+    tagged = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias(PART),
+        # monotonically_increasing_id = partition index << 33 | record number in the partition
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_33_BITS)).alias(INDEX),
+    )
+    tagged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
