@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from postscope.functions.text import display_text, range_start, range_stop
@@ -131,8 +131,6 @@ def tweets_in_year(tweets: DataFrame, year: int = 2016) -> DataFrame:
 
 def head_tweets(tweets: DataFrame, n: int = 25) -> DataFrame:
     """The ``n`` rows with the smallest id, numbered by id (distributed top-k)."""
-    from pyspark.sql import Window
-
     core = tweet_core(tweets).select("id", "screen_name", "created_at", "full_text", "just_text")
     order = [F.col(c).asc_nulls_first() for c in ("id", "screen_name", "created_at", "full_text", "just_text")]
     head = core.orderBy(*order).limit(n)

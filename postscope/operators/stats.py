@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postscope.operators.ordering import with_weight_before
+from postscope.operators.ordering import with_positions, with_weight_before
 
 STATS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 QUANTILES = (0.25, 0.5, 0.75)
@@ -261,8 +261,6 @@ def ntile_buckets(df: DataFrame, order_col: str, buckets: int = 4, name: str = "
     Positions come from the distributed global order; the bucket follows from the position and
     the row count, so no window holds the whole table.
     """
-    from postscope.operators.ordering import with_positions
-
     n = df.count()
     ranked = with_positions(df, [F.col(order_col).asc_nulls_first()], "_nt_pos")
     size, extra = n // buckets, n % buckets

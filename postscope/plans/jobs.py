@@ -8,15 +8,21 @@ Every job takes ``(spark, base)`` where ``base`` is the folder holding ``tweets.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postscope.functions.text import strip_filler_words as strip_fillers
+from postscope.functions.time import utc_year
 from postscope.operators import activity, interactions, prepare, sentiment, stats, words
 from postscope.operators.ordering import with_positions
+from postscope.operators.topics import fit_nmf
 from postscope.session import pin_utc, scratch_path, state_path
 from postscope.sources.tables import (
+    TWEETS_SCHEMA,
+    fingerprint,
     read_lexicon,
     read_stopwords,
     read_tweet_user,
@@ -83,8 +89,6 @@ def tweet_core(spark: SparkSession, base: str, out: str | None = None) -> DataFr
 
 def tweet_core_report(before: dict, after: dict, core_schema) -> list[tuple[str, str, str, int]]:
     """(stage, column, type, non-null count) rows from observed metrics."""
-    from postscope.sources.tables import TWEETS_SCHEMA
-
     rows = [("input", f.name, f.dataType.simpleString(), int(before.get(f.name, 0))) for f in TWEETS_SCHEMA.fields]
     rows += [("output", f.name, f.dataType.simpleString(), int(after.get(f.name, 0))) for f in core_schema.fields]
     return rows
@@ -96,8 +100,6 @@ def stored_once(spark: SparkSession, job: str, key: str, build) -> DataFrame:
     Each build writes to a fresh folder and only then records it in a small marker table, so a
     reader never sees a half-written table and two concurrent builds cannot clobber each other.
     """
-    import uuid
-
     root = state_path(spark, job, key)
     marker = f"{root}/current"
     if _exists(spark, f"{marker}/_SUCCESS"):
@@ -157,10 +159,8 @@ def retweet_handle(spark: SparkSession, base: str) -> DataFrame:
 
 
 def strip_filler_words(spark: SparkSession, base: str) -> DataFrame:
-    from postscope.functions.text import strip_filler_words as strip
-
     tweets = _tweets(spark, base)
-    return tweets.select("id", strip(prepare.visible_text(tweets)).alias("stripped"))
+    return tweets.select("id", strip_fillers(prepare.visible_text(tweets)).alias("stripped"))
 
 
 # --- interactions -----------------------------------------------------------------------
@@ -363,8 +363,6 @@ def scored_posts(spark: SparkSession, base: str) -> DataFrame:
     Scoring is the expensive per-row step of every sentiment job; the scored table is written
     under the checkpoint folder, keyed by the post and lexicon files, and reused by the others.
     """
-    from postscope.sources.tables import fingerprint
-
     key = f"{fingerprint(spark, table_path(base, 'tweets'), table_path(base, 'lexicon'))}-f{STORED_FORMAT}"
     return stored_once(
         spark, "scored_posts", key, lambda: sentiment.scored_core(_tweets(spark, base), _lexicon(spark, base))
@@ -415,9 +413,6 @@ def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int =
     no global numbering of the vocabulary. The fit is kept under the shared checkpoint folder,
     keyed by the input files and the parameters, so the topic jobs reuse one fit.
     """
-    from postscope.operators.topics import fit_nmf
-    from postscope.sources.tables import fingerprint
-
     tweets_path, stop_path = table_path(base, "tweets"), table_path(base, "stopwords")
     key = f"{fingerprint(spark, tweets_path, stop_path)}-k{k}-i{max_iter}-s{seed}-f{STORED_FORMAT}"
     root = state_path(spark, "topic_model", key)
@@ -455,8 +450,6 @@ def nmf_doc_topics(spark: SparkSession, base: str, k: int = TOPICS) -> DataFrame
 
 def topic_top_terms(spark: SparkSession, base: str, k: int = TOPICS, n: int = TOPIC_TERMS) -> DataFrame:
     """(topic, rank, term, weight): the ``n`` heaviest terms of each topic, rank 1 heaviest."""
-    from pyspark.sql import Window
-
     _, H = topic_model(spark, base, k)
     long = _weights_long(H, "term", "h", k)
     by_topic = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term").asc())
@@ -466,10 +459,6 @@ def topic_top_terms(spark: SparkSession, base: str, k: int = TOPICS, n: int = TO
 
 def topic_share_by_year(spark: SparkSession, base: str, k: int = TOPICS) -> DataFrame:
     """(year, topic, weight, share): each topic's share of the year's total topic weight."""
-    from pyspark.sql import Window
-
-    from postscope.functions.time import utc_year
-
     W, _ = topic_model(spark, base, k)
     years = _tweets(spark, base).groupBy(F.col("id").alias("doc")).agg(F.min("created_at").alias("created_at"))
     posts = years.join(W, "doc").select(utc_year(F.col("created_at")).alias("year"), *[f"w{i}" for i in range(k)])

@@ -8,6 +8,8 @@ return plain ``spark.read`` relations.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -114,8 +116,6 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     Reading only file-system metadata, it tells whether a stored result derived from these
     inputs is still current.
     """
-    import hashlib
-
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     digest = hashlib.sha256()
