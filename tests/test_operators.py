@@ -197,3 +197,21 @@ def test_salted_join_equals_plain_join(spark):
     salted = sorted(tuple(r) for r in skew.salted_join(big, small, "key", hot, "id").collect())
     plain = sorted(tuple(r) for r in big.join(small, "key").collect())
     assert salted == plain
+
+
+def test_approximate_describe_keeps_rank_error_within_one_percent(spark, tables_dir):
+    from postscope.plans import jobs
+
+    approx = {(r.column_name, r.stat): r.value for r in jobs.describe_tweets_approx(spark, tables_dir).collect()}
+    exact = {(r.column_name, r.stat): r.value for r in jobs.describe_tweets(spark, tables_dir).collect()}
+    numeric = jobs._numeric_tweet_columns(spark, tables_dir).collect()
+    for column in jobs.TWEET_NUMERIC_COLUMNS:
+        values = sorted(float(r[column]) for r in numeric if r[column] is not None)
+        n = len(values)
+        for stat in ("count", "min", "max"):
+            assert approx[(column, stat)] == exact[(column, stat)]
+        for stat, p in (("25%", 0.25), ("50%", 0.5), ("75%", 0.75)):
+            v = approx[(column, stat)]
+            below = sum(1 for x in values if x < v)
+            above = sum(1 for x in values if x > v)
+            assert below <= (p + 0.01) * n and above <= (1 - p + 0.01) * n
