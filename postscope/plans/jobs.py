@@ -338,6 +338,10 @@ def top_words(spark: SparkSession, base: str) -> DataFrame:
     return words.top_words(_tweets(spark, base), _stopwords(spark, base))
 
 
+def top_words_approx(spark: SparkSession, base: str) -> DataFrame:
+    return words.top_words_approx(_tweets(spark, base), _stopwords(spark, base))
+
+
 def word_weights_by_year(spark: SparkSession, base: str) -> DataFrame:
     return words.word_weights_by_year(_tweets(spark, base), _stopwords(spark, base))
 

@@ -215,3 +215,25 @@ def test_approximate_describe_keeps_rank_error_within_one_percent(spark, tables_
             below = sum(1 for x in values if x < v)
             above = sum(1 for x in values if x > v)
             assert below <= (p + 0.01) * n and above <= (1 - p + 0.01) * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_top_words_meet_their_bounds(spark, folder):
+    import os
+
+    from conftest import data_root
+    from postscope.plans import jobs
+
+    base = os.path.join(data_root(), folder)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {folder} tables")
+    freq = {r.word: r.cnt for r in words.word_frequencies(jobs._tweets(spark, base), jobs._stopwords(spark, base)).collect()}
+    n = sum(freq.values())
+    got = jobs.top_words_approx(spark, base).collect()
+    assert len(got) <= 20 and [r.rank for r in got] == list(range(1, len(got) + 1))
+    for r in got:
+        assert freq[r.word] <= r.cnt <= freq[r.word] + 0.001 * n
+    twentieth = sorted(freq.values(), reverse=True)[min(19, len(freq) - 1)]
+    returned = {r.word for r in got}
+    assert all(w in returned for w, c in freq.items() if c > twentieth + 0.002 * n)
+    assert [r.cnt for r in got] == sorted((r.cnt for r in got), reverse=True)
