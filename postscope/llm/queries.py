@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscope.llm import decontamination, fingerprints, language_id, line_dedup, packing, token_counts, url_rules
+from postscope.llm import decontamination, fingerprints, language_id, line_dedup, packing, shingle_join, token_counts, url_rules
 
 #: Texts beyond this many tokens do not fit one training sequence.
 TOKEN_LIMIT = 2048
@@ -82,3 +82,8 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document goes in the training sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(token_counts.token_counts(_table(spark, folder, "documents"), path))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return shingle_join.near_duplicates(_table(spark, folder, "documents"))

@@ -1,0 +1,17 @@
+"""Intermediate tables that survive lost executors."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from postscope.session import scratch_path
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back: computed once, with its lineage cut.
+
+    The folder is deleted when the application ends.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
