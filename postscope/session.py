@@ -36,8 +36,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for intermediate tables of one run."""
-    return f"{checkpoint_root(spark)}/postscope/scratch/{purpose}-{uuid.uuid4().hex}"
+    """A fresh folder under the checkpoint root for intermediate tables of one run.
+
+    It lies in a folder of its own for each call, which Hadoop deletes when the application ends.
+    """
+    folder = f"{checkpoint_root(spark)}/postscope/scratch/{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return f"{folder}/{purpose}"
 
 
 def state_path(spark: SparkSession, job: str, source: str) -> str:
