@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscope.llm import decontamination, fingerprints, language_id, line_dedup, packing, shingle_join, token_counts, url_rules
+from postscope.llm import decontamination, fingerprints, language_id, language_model, line_dedup, main_text, packing, shingle_join, token_counts, url_rules
 
 #: Texts beyond this many tokens do not fit one training sequence.
 TOKEN_LIMIT = 2048
@@ -87,3 +87,26 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return shingle_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is under a language model learned from six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    model = language_model.fit(docs.where(~_held_out(7)))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        _held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    addressed = pages.select(F.struct("page_id", "url").alias("page"), "html")
+    texts = main_text.extract(addressed, main_text.fit(pages), "page")
+    return texts.select("page.page_id", "page.url", "text", F.length("text").cast("bigint").alias("n_chars"))
