@@ -27,7 +27,7 @@ class Trees:
         return total
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 60, levels: int = 4, rate: float = 0.3, bins: int = 32) -> Trees:
+def fit_trees(x: np.ndarray, y: np.ndarray, trees: int = 30, levels: int = 4, rate: float = 0.3, bins: int = 32) -> Trees:
     """Fit to rows ``x`` with labels ``y`` (0 or 1) by Newton steps on the logistic loss."""
     cuts = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in x.T]
     binned = [np.searchsorted(c, column, side="left") for c, column in zip(cuts, x.T)]

@@ -9,7 +9,7 @@ and leave the documents that do not keep them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -93,10 +93,17 @@ class LineRuns:
 
 
 def dedup_lines(
-    docs: DataFrame, batches: int = FAN_IN, id_col: str = "doc_id", min_chars: int = MIN_CHARS, min_docs: int = MIN_DOCS
+    docs: DataFrame,
+    batches: int = FAN_IN,
+    id_col: str = "doc_id",
+    min_chars: int = MIN_CHARS,
+    min_docs: int = MIN_DOCS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per document: the id, ``n_lines`` before dropping, ``n_dropped`` and the remaining ``text``.
 
+    The columns named in ``carry`` follow unchanged.
+
     A line whose key (white space stripped, A-Z lower-cased) has at least ``min_chars`` code points and
     stands in at least ``min_docs`` documents stays only in the largest id that holds it. Null or empty
     text is one empty line and stays empty. Ids should be unique and not null: repeated ids count as
@@ -106,8 +113,9 @@ def dedup_lines(
     path = scratch_path(spark, "line-keys")
     part = F.pmod(F.xxhash64("id"), F.lit(batches)).alias("part")
     line_keys(docs, id_col, min_chars).select("*", part).write.partitionBy("part").parquet(path)
-    rows = docs.select(F.col(id_col).alias("id"), F.col("text").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
+    carried = F.struct(*carry) if carry else F.lit(None).cast("boolean")
+    rows = docs.select(F.col(id_col).alias("id"), F.col("text").alias("text"), carried.alias("carried"))
+    kind, carried_kind = (rows.schema[c].dataType.simpleString() for c in ("id", "carried"))
     keys = spark.read.schema(f"key binary, id {kind}, part int").parquet(path)
     runs = LineRuns(spark)
     for batch in range(batches):
@@ -126,9 +134,10 @@ def dedup_lines(
                 totals.append(len(lines))
                 dropped.append(len(lines) - len(kept))
                 texts.append("\n".join(kept))
-            columns = [batch.column("id"), pa.array(totals, pa.int64()), pa.array(dropped, pa.int64()), pa.array(texts, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_lines", "n_dropped", "text"])
+            counts = [pa.array(totals, pa.int64()), pa.array(dropped, pa.int64())]
+            columns = [batch.column("id"), *counts, pa.array(texts, pa.string()), batch.column("carried")]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_lines", "n_dropped", "text", "carried"])
 
-    joined = rows.join(leaving, "id", "left").select("id", "text", "leaving")
-    done = joined.mapInArrow(rewrite, f"id {kind}, n_lines bigint, n_dropped bigint, text string")
-    return done.withColumnRenamed("id", id_col)
+    joined = rows.join(leaving, "id", "left").select("id", "text", "carried", "leaving")
+    done = joined.mapInArrow(rewrite, f"id {kind}, n_lines bigint, n_dropped bigint, text string, carried {carried_kind}")
+    return done.select(F.col("id").alias(id_col), "n_lines", "n_dropped", "text", *(F.col("carried")[c].alias(c) for c in carry))

@@ -165,7 +165,7 @@ _NO_KIND = np.zeros(len(TAG_KINDS), np.float32)
 _KIND_OF = {tag: np.array([tag in k for k in TAG_KINDS], np.float32) for kind in TAG_KINDS for tag in kind}
 
 
-def fit(pages: DataFrame, sample_pages: int = 200, training_pages: int = 600, id_col: str = "page_id") -> Trees:
+def fit(pages: DataFrame, sample_pages: int = 200, training_pages: int = 300, id_col: str = "page_id") -> Trees:
     """Fit on ``training_pages`` made-up layouts filled with the words of at most ``sample_pages`` pages."""
     ids = pages.select(id_col).orderBy(F.xxhash64(F.col(id_col).cast("string")), id_col).limit(sample_pages)
     sample = pages.select(id_col, "html").join(F.broadcast(ids), id_col, "left_semi")

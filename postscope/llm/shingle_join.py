@@ -278,9 +278,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     every = stored(rows.mapInArrow(summarise, f"id {kind}, n bigint, mark binary, keys array<bigint>"), "shingle-keys")
     heads = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("id").alias("head"))
-    own = every.join(heads, "mark").where("id = head").select("id", "n", F.explode("keys").alias("key"))
-    company = own.groupBy("key").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
-    live = stored(own.join(company, "key"), "shingle-groups")
+    own = every.join(heads, "mark").where("id = head").select("id", "n", F.posexplode("keys").alias("order", "key"))
+    company = own.groupBy("key", "order").agg(F.count(F.lit(1)).alias("company"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    # Subtrees of several orders often hold the same sets; the first order's is enough.
+    company = company.where("company > 1").groupBy("members", "company").agg(F.min_by("key", "order").alias("key"))
+    live = stored(own.select("id", "n", "key").join(company.select("key", "company"), "key"), "shingle-groups")
     compared = rows.join(live.select("id").distinct(), "id", "left_semi")
     sets = stored(compared.mapInArrow(list_shingles, f"id {kind}, shingles binary, keys array<bigint>"), "shingle-sets")
 
