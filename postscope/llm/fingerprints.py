@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PARTS = 3
 FINGERPRINT_CELLS = 12
 #: Sizes of the tables that are subtracted, in the order in which they are tried.
-CELLS = (FINGERPRINT_CELLS, 48, 192)
+CELLS = (FINGERPRINT_CELLS, 36)
 ROUNDS = 8
 
 
