@@ -8,7 +8,6 @@ and leave the documents that do not keep them.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
 
@@ -50,12 +49,11 @@ def line_keys(docs: DataFrame, id_col: str = "doc_id", min_chars: int = MIN_CHAR
 
 
 class LineRuns:
-    """Sorted runs of line keys in levels, each a table bucketed by key so that runs merge without a shuffle."""
+    """Runs of line keys in levels, each a stored table dealt and sorted by key."""
 
-    def __init__(self, spark: SparkSession, buckets: int | None = None) -> None:
+    def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.levels: list[list[tuple[str, str]]] = []
+        self.levels: list[list[str]] = []
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch of ``line_keys`` as one run and compact the levels that are full."""
@@ -69,8 +67,7 @@ class LineRuns:
                 return
             full, self.levels[level] = self.levels[level], []
             run = self._write(self._merged(full))
-            for name, path in full:
-                self.spark.sql(f"DROP TABLE {name}")
+            for path in full:
                 remove_scratch(self.spark, path)
             level += 1
 
@@ -78,18 +75,14 @@ class LineRuns:
         """Per key over all batches so far: ``docs`` that hold it and the largest id, ``keeper``."""
         return self._merged([run for level in self.levels for run in level])
 
-    def _merged(self, runs: list[tuple[str, str]]) -> DataFrame:
-        tables = [self.spark.table(name) for name, _ in runs]
-        rows = tables[0]
-        for table in tables[1:]:
-            rows = rows.unionByName(table)
+    def _merged(self, runs: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*runs)
         return rows.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
-    def _write(self, run: DataFrame) -> tuple[str, str]:
-        name, path = f"line_run_{uuid.uuid4().hex}", scratch_path(self.spark, "line-run")
-        dealt = run.repartition(self.buckets, "key")
-        dealt.write.bucketBy(self.buckets, "key").sortBy("key").option("path", path).saveAsTable(name)
-        return name, path
+    def _write(self, run: DataFrame) -> str:
+        self.schema, path = run.schema, scratch_path(self.spark, "line-run")
+        run.sortWithinPartitions("key").write.parquet(path)
+        return path
 
 
 def dedup_lines(
