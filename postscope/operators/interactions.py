@@ -186,9 +186,8 @@ def interaction_totals(tweets: DataFrame) -> DataFrame:
 def profile_from_totals(totals: DataFrame, threshold: int = HANDLE_THRESHOLD) -> DataFrame:
     """Merge the five count tables into the account profile.
 
-    The posts table is full-outer-joined to the public, reply, retweet and mention tables in
-    turn, always on the posts handle; only that handle is kept, so a handle that never posted
-    yields one row with a NULL ``screen_name`` per table it appears in.
+    Accounts that posted get the public, reply, retweet and mention counts of their handle. A
+    handle that never posted yields one row with a NULL ``screen_name`` per table it appears in.
     """
     kind = F.col("kind")
     posts = totals.where(kind == KIND_POSTS).select(
@@ -210,22 +209,37 @@ def profile_from_totals(totals: DataFrame, threshold: int = HANDLE_THRESHOLD) ->
 
 
 def merge_profile(posts, public, replies, retweets, mentions) -> DataFrame:
-    key = F.col("p_screen_name")
-    merged = (
-        posts.join(public, key == F.col("pub_handle"), "full")
-        .join(replies, key == F.col("rep_handle"), "full")
-        .join(retweets, key == F.col("rt_handle"), "full")
-        .join(mentions, key == F.col("men_handle"), "full")
-    )
-    return merged.select(
-        key.alias("screen_name"),
-        "name",
-        "tweet_count",
-        "retweet_count",
-        "public_count",
-        "mention_count",
-        "replies_received",
+    """Posts with the other tables' counts of their handle, then one row per count of unmatched handles.
+
+    The four other tables become one row per handle first, so the posts are joined once and no join
+    has a key that is NULL for the handles that never posted.
+    """
+    tables = [
+        public.select(F.col("pub_handle").alias("handle"), "public_count"),
+        replies.select(F.col("rep_handle").alias("handle"), "replies_received"),
+        retweets.select(F.col("rt_handle").alias("handle"), "retweet_count"),
+        mentions.select(F.col("men_handle").alias("handle"), "name", "mention_count"),
+    ]
+    gathered = tables[0]
+    for table in tables[1:]:
+        gathered = gathered.unionByName(table, allowMissingColumns=True)
+    counts = ["retweet_count", "public_count", "mention_count", "replies_received"]
+    gathered = gathered.groupBy("handle").agg(F.max("name").alias("name"), *(F.max(c).alias(c) for c in counts))
+    known = posts.select(F.col("p_screen_name").alias("handle")).distinct()
+    alone = F.array(
+        *(
+            F.struct(
+                F.when(F.lit(c == "mention_count"), F.col("name")).alias("name"),
+                *(F.when(F.lit(c == other), F.col(other)).alias(other) for other in counts),
+            )
+            for c in counts
+        )
     )
+    present = F.filter(alone, lambda row: F.coalesce(*(row[c] for c in counts)).isNotNull())
+    unmatched = gathered.join(known, "handle", "left_anti").select(F.inline(present))
+    matched = posts.join(gathered, posts["p_screen_name"] == gathered["handle"], "left").withColumnRenamed("p_screen_name", "screen_name")
+    merged = matched.drop("handle").unionByName(unmatched, allowMissingColumns=True)
+    return merged.select("screen_name", "name", "tweet_count", *counts)
 
 
 def user_profile(tweets: DataFrame, threshold: int = HANDLE_THRESHOLD) -> DataFrame:

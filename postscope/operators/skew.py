@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_SALTS = 32
 SALT = "salt"
 
 
@@ -25,7 +24,7 @@ def hot_keys(counts: DataFrame, key: str, count_col: str, partitions: int, share
     """
     total = counts.agg(F.sum(count_col)).first()[0] or 0
     limit = max(1, int(total / max(partitions, 1) * share))
-    salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col(count_col) / F.lit(limit))).cast("int")
+    salts = F.ceil(F.col(count_col) / F.lit(limit)).cast("int")
     rows = counts.where(F.col(count_col) > limit).select(key, salts.alias("salts")).collect()
     schema = counts.select(key).schema.add("salts", T.IntegerType())
     return counts.sparkSession.createDataFrame([tuple(r) for r in rows], schema)

@@ -78,7 +78,7 @@ def tweet_core(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     table is returned.
     """
     tweets = _tweets(spark, base)
-    out = out or state_path(spark, "tweet_core", table_path(base, "tweets"))
+    out = out or _new_version(spark, "tweet_core", base)
     core, before, after = prepare.observed_tweet_core(tweets)
     write_table(core, out)
     report = tweet_core_report(before.get, after.get, core.schema)
@@ -87,6 +87,11 @@ def tweet_core(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     return spark.read.parquet(out)
 
 
+def _new_version(spark: SparkSession, job: str, base: str) -> str:
+    """A folder of its own for each build, so that results of earlier builds stay readable."""
+    return f"{state_path(spark, job, table_path(base, 'tweets'))}/{uuid.uuid4().hex}"
+
+
 def tweet_core_report(before: dict, after: dict, core_schema) -> list[tuple[str, str, str, int]]:
     """(stage, column, type, non-null count) rows from observed metrics."""
     rows = [("input", f.name, f.dataType.simpleString(), int(before.get(f.name, 0))) for f in TWEETS_SCHEMA.fields]
@@ -234,7 +239,7 @@ def _store_profile(spark: SparkSession, base: str, out: str) -> DataFrame:
 
 def user_profile(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Build the account profile and store it as a table with the stored-profile columns."""
-    return _store_profile(spark, base, out or state_path(spark, "user_profile", table_path(base, "tweets")))
+    return _store_profile(spark, base, out or _new_version(spark, "user_profile", base))
 
 
 def users_by_replies(spark: SparkSession, base: str) -> DataFrame:
@@ -406,7 +411,9 @@ def sentiment_by_account(spark: SparkSession, base: str) -> DataFrame:
 
 TOPICS = 9
 TOPIC_TERMS = 15
-TOPIC_ROUNDS = 10
+#: The fit ends when a round lowers the loss by less than this share of the starting loss.
+TOPIC_TOLERANCE = 5e-4
+TOPIC_ROUNDS = 200
 
 
 def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int = TOPIC_ROUNDS, seed: int = 0):
@@ -418,14 +425,14 @@ def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int =
     keyed by the input files and the parameters, so the topic jobs reuse one fit.
     """
     tweets_path, stop_path = table_path(base, "tweets"), table_path(base, "stopwords")
-    key = f"{fingerprint(spark, tweets_path, stop_path)}-k{k}-i{max_iter}-s{seed}-f{STORED_FORMAT}"
+    key = f"{fingerprint(spark, tweets_path, stop_path)}-k{k}-i{max_iter}-t{TOPIC_TOLERANCE}-s{seed}-f{STORED_FORMAT}"
     root = state_path(spark, "topic_model", key)
     done = f"{root}/complete"
     if not _exists(spark, done):
         entries = words.post_terms(_tweets(spark, base), _stopwords(spark, base))
-        # A post fetched twice has the same text: one document per post id.
-        X = entries.groupBy(F.col("id").alias("doc"), "term").agg(F.max("cnt").alias("value"))
-        model = fit_nmf(X, k=k, max_iter=max_iter, seed=seed)
+        # One document per post id; the words of a post fetched twice count twice.
+        X = entries.groupBy(F.col("id").alias("doc"), "term").agg(F.sum("cnt").alias("value"))
+        model = fit_nmf(X, k=k, max_iter=max_iter, tol=TOPIC_TOLERANCE, seed=seed)
         write_table(model.W, f"{root}/W")
         write_table(model.H, f"{root}/H")
         write_table(spark.createDataFrame([(len(model.losses),)], "rounds int"), done)

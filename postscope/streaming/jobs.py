@@ -27,11 +27,11 @@ from postscope.sources.tables import TWEETS_SCHEMA, read_lexicon, table_path
 
 
 def read_tweet_stream(spark: SparkSession, folder: str, pattern: str = "tweets*.parquet", max_files: int | None = None) -> DataFrame:
-    """Post files matching ``pattern`` in ``folder`` as a stream with the declared schema."""
-    reader = spark.readStream.schema(TWEETS_SCHEMA).option("pathGlobFilter", pattern)
+    """Post files, and folders of part files, matching ``pattern`` in ``folder`` as a stream."""
+    reader = spark.readStream.schema(TWEETS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _run(query) -> None:
@@ -78,12 +78,14 @@ def _replace_each_batch(df: DataFrame, out: str, checkpoint: str, name: str, fin
 
 # Part of every default checkpoint location; raise it when a job's state or output layout changes,
 # so a new version starts fresh instead of resuming an incompatible checkpoint.
-STATE_FORMAT = "1"
+STATE_FORMAT = "2"
 
 
 def _locations(spark: SparkSession, job: str, folder: str, pattern: str, out: str | None, checkpoint: str | None):
     root = state_path(spark, job, f"{folder.rstrip('/')}/{pattern}#{STATE_FORMAT}")
-    return out or f"{root}/table", checkpoint or f"{root}/checkpoint"
+    out = (out or f"{root}/table").rstrip("/")
+    # Progress stays beside the output: a run that finds one finds the other.
+    return out, checkpoint or f"{out}_progress"
 
 
 def ingest_tweet_core(spark, folder, out=None, checkpoint=None, pattern="tweets*.parquet") -> DataFrame:
@@ -139,21 +141,21 @@ def maintain_profile(spark, folder, out=None, checkpoint=None, pattern="tweets*.
 
 
 def tweet_core_stream(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_tweet_core(spark, base, pattern="tweets.parquet")
+    return ingest_tweet_core(spark, base)
 
 
 def sentiment_polarity_stream(spark: SparkSession, base: str) -> DataFrame:
     lexicon = read_lexicon(spark, table_path(base, "lexicon"))
-    return score_arriving_posts(spark, base, lexicon, pattern="tweets.parquet")
+    return score_arriving_posts(spark, base, lexicon)
 
 
 def tweets_by_hour_stream(spark: SparkSession, base: str) -> DataFrame:
-    return count_hours(spark, base, pattern="tweets.parquet")
+    return count_hours(spark, base)
 
 
 def mention_counts_stream(spark: SparkSession, base: str) -> DataFrame:
-    return count_mentions(spark, base, pattern="tweets.parquet")
+    return count_mentions(spark, base)
 
 
 def user_profile_stream(spark: SparkSession, base: str) -> DataFrame:
-    return maintain_profile(spark, base, pattern="tweets.parquet")
+    return maintain_profile(spark, base)

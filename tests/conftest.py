@@ -19,9 +19,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # A checkpoint folder of its own: no test reads what an earlier session stored.
+    own = f"--conf spark.checkpoint.dir={tempfile.mkdtemp(prefix='run-')}"
+    os.environ["PYSPARK_SUBMIT_ARGS"] = f"{own} {os.environ.get('PYSPARK_SUBMIT_ARGS', 'pyspark-shell')}"
     session = build_session("local[4]", shuffle_partitions=4, app="postscope-tests")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
     session.stop()
 
