@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postscope.session import scratch_path
@@ -56,21 +56,24 @@ def with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "
     )
 
 
-def with_weight_before(df: DataFrame, order: Sequence[Column], weight_col: str, before_col: str = "before") -> DataFrame:
-    """``df`` plus ``before``: the sum of ``weight_col`` over all rows strictly earlier in the order.
+def rows_at_ranks(df: DataFrame, order: Sequence[Column], weight_col: str, ranks: Sequence[int]) -> dict[int, Row]:
+    """The rows at the given 0-based ranks, where every row fills ``weight_col`` ranks in a row.
 
-    The running sum inside a partition is a window partitioned by the partition tag, so each
-    window task holds one range partition of the sorted data.
+    Ranks past the end are absent. The sizes of the range partitions tell which of them hold a wanted
+    rank, and only those are read again.
     """
-    table = _tagged_sorted_table(df, order, "cumulative")
-    offsets = _partition_offsets(table, F.col(weight_col))
-    inside = F.sum(weight_col).over(
-        Window.partitionBy(PART).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return table.join(F.broadcast(offsets), PART).select(
-        *[F.col(c) for c in df.columns],
-        (F.col("_pa_offset") + F.coalesce(inside, F.lit(0))).alias(before_col),
-    )
+    table = _tagged_sorted_table(df, order, "ranked")
+    before, wanted = 0, []
+    for part, size in sorted(tuple(r) for r in table.groupBy(PART).agg(F.sum(weight_col)).collect()):
+        wanted += [(part, rank - before, rank) for rank in set(ranks) if before <= rank < before + size]
+        before += size
+    if not wanted:
+        return {}
+    targets = df.sparkSession.createDataFrame(wanted, f"{PART} int, _pa_inside long, _pa_rank long")
+    end = F.sum(weight_col).over(Window.partitionBy(PART).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, 0))
+    near = table.where(F.col(PART).isin(sorted({w[0] for w in wanted}))).withColumn("_pa_end", end)
+    inside = (F.col("_pa_inside") < F.col("_pa_end")) & (F.col("_pa_inside") >= F.col("_pa_end") - F.col(weight_col))
+    return {r["_pa_rank"]: r for r in near.join(F.broadcast(targets), PART).where(inside).collect()}
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -117,6 +117,16 @@ def filter_null_sentinel(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) != F.lit("null"))
 
 
+def current_posts(tweets: DataFrame) -> DataFrame:
+    """One whole row per post id: the latest fetch, which has the highest counts.
+
+    Ties in ``retweet_count`` go to the higher ``favorite_count``, then to a liked post.
+    """
+    row = F.struct(*tweets.columns)
+    latest = F.max_by(row, F.struct("retweet_count", "favorite_count", "favorited"))
+    return tweets.groupBy("id").agg(latest.alias("post")).select("post.*")
+
+
 def public_tweets(tweets: DataFrame) -> DataFrame:
     """Posts whose text starts with '.@' (made public on purpose)."""
     return tweets.where(F.col("text").startswith(".@")).select("id", F.col("text").alias("full_text"))

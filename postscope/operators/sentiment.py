@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from postscope.functions.time import utc_year
 from postscope.operators.interactions import earliest_label
 from postscope.operators.ordering import with_positions
 from postscope.operators.prepare import tweet_core, visible_text
-from postscope.operators.stats import histogram, histogram_by
+from postscope.operators.stats import histogram_by
 
 # Largest lexicon inlined into the scoring expression.
 MAX_INLINE_LEXICON = 100_000
@@ -146,19 +145,6 @@ def ranked_by_sentiment(scored: DataFrame, positive: bool) -> DataFrame:
     return with_positions(rows, order).select("position", "id", "screen_name", "just_text", "sentiment")
 
 
-def sentiment_ranked(tweets: DataFrame, lexicon: DataFrame, positive: bool) -> DataFrame:
-    """``ranked_by_sentiment`` of freshly scored posts.
-
-    The scores are kept (memory, spilling to disk) so the filter and the sort's range sampling
-    read them instead of re-running the scorer.
-    """
-    scored = _scored_rows(tweets, lexicon).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return ranked_by_sentiment(scored, positive)
-    finally:
-        scored.unpersist()
-
-
 def histogram_by_year(scored: DataFrame) -> DataFrame:
     """Per UTC year, sentiment in ten equal-width bins over that year's own range."""
     rows = scored.select(utc_year(_epoch(scored)).alias("year"), "sentiment")
@@ -187,22 +173,6 @@ def _epoch(scored: DataFrame) -> Column:
     return F.col("created_at")
 
 
-def sentiment_histogram(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return histogram(sentiment_polarity(tweets, lexicon), "sentiment")
-
-
-def sentiment_histogram_by_year(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return histogram_by_year(_scored_rows(tweets, lexicon))
-
-
-def sentiment_by_year(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return mean_by_year(_scored_rows(tweets, lexicon))
-
-
-def sentiment_by_account(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return mean_by_account(_scored_rows(tweets, lexicon))
-
-
 __all__ = [
     "Lexicon",
     "histogram_by_year",
@@ -211,12 +181,7 @@ __all__ = [
     "mean_by_year",
     "ranked_by_sentiment",
     "scored_core",
-    "sentiment_by_account",
-    "sentiment_by_year",
-    "sentiment_histogram",
-    "sentiment_histogram_by_year",
     "sentiment_polarity",
-    "sentiment_ranked",
     "sentiment_score",
     "with_sentiment",
 ]

@@ -2,20 +2,21 @@
 
 ``describe`` computes exact interpolated quartiles without holding a column in one buffer:
 each column's distinct values are counted (combined map-side), globally sorted by range
-partitioning, and the running count before every value is derived from per-partition totals
-(see ``ordering``). The handful of rows that hold the wanted ranks are then picked with a
-broadcast join against a table of at most 6 ranks per column.
+partitioning, and per-partition totals tell which partitions hold the wanted ranks (at most 6 per
+column). Only those are read again (see ``ordering``).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postscope.operators.ordering import with_positions, with_weight_before
+from postscope.operators.ordering import rows_at_ranks, with_positions
+from postscope.sources.tables import stored
 
 STATS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 QUANTILES = (0.25, 0.5, 0.75)
@@ -40,40 +41,29 @@ def _moments(values: DataFrame) -> DataFrame:
     )
 
 
+def _first_ranks(counts: dict[str, int]) -> dict[str, int]:
+    """Where each column's values start when all are sorted by column name and value."""
+    names = sorted(counts, key=str.encode)
+    return dict(zip(names, accumulate((counts[c] for c in names), initial=0)))
+
+
 def _exact_quantiles(values: DataFrame, counts: dict[str, int]) -> dict[tuple[str, str], float]:
     """{(column_name, stat): value} for the interpolated 25%, 50% and 75% points."""
-    spark = values.sparkSession
     distinct = values.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("w")
     )
-    ranked = with_weight_before(distinct, [F.col("column_name"), F.col("value")], "w", "before")
-    starts = ranked.groupBy("column_name").agg(F.min("before").alias("start"))
-    cum = ranked.join(F.broadcast(starts), "column_name").select(
-        "column_name", "value", (F.col("before") - F.col("start")).alias("lo_rank"), "w"
-    )
-    wanted = []
-    for column, n in counts.items():
+    wanted = {}
+    for column, start in _first_ranks(counts).items():
         for q in QUANTILES:
-            pos = (n - 1) * q
-            lo = int(pos)
-            wanted += [(column, f"{int(q * 100)}%", pos, "lo", lo), (column, f"{int(q * 100)}%", pos, "hi", min(lo + 1, n - 1))]
-    if not wanted:
-        return {}
-    targets = spark.createDataFrame(wanted, "column_name string, stat string, pos double, side string, rank long")
-    hits = cum.join(
-        F.broadcast(targets),
-        (cum["column_name"] == targets["column_name"])
-        & (targets["rank"] >= cum["lo_rank"])
-        & (targets["rank"] < cum["lo_rank"] + cum["w"]),
-    ).select(targets["column_name"], "stat", "pos", "side", cum["value"])
-    found = {(r["column_name"], r["stat"], r["side"]): (r["pos"], r["value"]) for r in hits.collect()}
-    out = {}
-    for (column, stat, side), (pos, value) in found.items():
-        if side != "lo":
-            continue
-        hi = found.get((column, stat, "hi"), (pos, value))[1]
-        out[(column, stat)] = value + (hi - value) * (pos - int(pos))
-    return out
+            below, share = divmod((counts[column] - 1) * q, 1)
+            ranks = start + int(below), start + min(int(below) + 1, counts[column] - 1)
+            wanted[column, f"{int(q * 100)}%"] = *ranks, share
+    ranks = [r for low, high, _ in wanted.values() for r in (low, high)]
+    found = rows_at_ranks(distinct, [F.col("column_name"), F.col("value")], "w", ranks)
+    return {
+        key: found[low]["value"] + (found[high]["value"] - found[low]["value"]) * share
+        for key, (low, high, share) in wanted.items()
+    }
 
 
 def _summary_table(spark, columns: Sequence[str], values: dict[tuple[str, str], float | None]) -> DataFrame:
@@ -184,20 +174,20 @@ def histogram(df: DataFrame, value_col: str, bins: int = BINS) -> DataFrame:
 def histogram_by(df: DataFrame, group_col: str, value_col: str, bins: int = BINS) -> DataFrame:
     """``histogram`` per group, each group binned over its own range.
 
-    The per-group ranges form a table with one row per group; the planner broadcasts it when its
-    measured size is small (adaptive execution) and shuffles otherwise.
+    Equal values of a group are counted first, so a group with most of the rows joins its range as a few
+    distinct values.
     """
-    v = F.col(value_col).cast("double")
-    ranges = df.where(v.isNotNull()).groupBy(group_col).agg(F.min(v).alias("lo_c"), F.max(v).alias("hi_c"))
+    v = F.col("_v")
+    values = df.select(group_col, F.col(value_col).cast("double").alias("_v")).where(v.isNotNull())
+    values = values.groupBy(group_col, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    ranges = values.groupBy(group_col).agg(F.min(v).alias("lo_c"), F.max(v).alias("hi_c"))
     lo0, hi0 = _edges(F.col("lo_c"), F.col("hi_c"))
     ranges = ranges.select(group_col, lo0.alias("lo0"), ((hi0 - lo0) / bins).alias("width"))
     counts = (
-        df.where(v.isNotNull())
-        .select(group_col, v.alias("_v"))
-        .join(ranges, group_col)
-        .select(group_col, bin_index(F.col("_v"), F.col("lo0"), F.col("width"), bins).alias("bin"))
+        values.join(ranges, group_col)
+        .select(group_col, "_n", bin_index(v, F.col("lo0"), F.col("width"), bins).alias("bin"))
         .groupBy(group_col, "bin")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        .agg(F.sum("_n").alias("cnt"))
     )
     grid = ranges.select(group_col, "lo0", "width", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, [group_col, "bin"], "left").select(
@@ -212,28 +202,11 @@ def histogram_by(df: DataFrame, group_col: str, value_col: str, bins: int = BINS
 # --- rank-based summaries of one column ---------------------------------------------------
 
 
-def _ranked_values(df: DataFrame, value_col: str) -> tuple[DataFrame, int]:
-    """(value, w, lo_rank) per distinct non-NULL value in ascending order, and the count n.
-
-    ``lo_rank`` is the 0-based rank of the value's first occurrence; the value covers ranks
-    ``lo_rank`` to ``lo_rank + w - 1``.
-    """
-    values = df.select(F.col(value_col).alias("value")).where(F.col("value").isNotNull())
-    distinct = values.groupBy("value").agg(F.count(F.lit(1)).alias("w"))
-    ranked = with_weight_before(distinct, [F.col("value")], "w", "lo_rank")
-    n = ranked.agg(F.sum("w")).first()[0] or 0
-    return ranked, int(n)
-
-
 def values_at_ranks(df: DataFrame, value_col: str, ranks: Sequence[int]) -> dict[int, object]:
     """The values at the given 0-based ranks of the ascending non-NULL values (missing ranks absent)."""
-    spark = df.sparkSession
-    ranked, _ = _ranked_values(df, value_col)
-    wanted = spark.createDataFrame([(int(r),) for r in sorted(set(ranks))], "rank long")
-    hits = ranked.join(
-        F.broadcast(wanted), (wanted["rank"] >= ranked["lo_rank"]) & (wanted["rank"] < ranked["lo_rank"] + ranked["w"])
-    )
-    return {r["rank"]: r["value"] for r in hits.select("rank", "value").collect()}
+    values = df.select(F.col(value_col).alias("value")).where(F.col("value").isNotNull())
+    distinct = values.groupBy("value").agg(F.count(F.lit(1)).alias("w"))
+    return {rank: row["value"] for rank, row in rows_at_ranks(distinct, [F.col("value")], "w", ranks).items()}
 
 
 def value_at_offset(df: DataFrame, value_col: str, offset: int):
@@ -270,29 +243,39 @@ def ntile_buckets(df: DataFrame, order_col: str, buckets: int = 4, name: str = "
     return ranked.select(*[F.col(c) for c in df.columns], (F.floor(bucket) + 1).cast("int").alias(name))
 
 
-def descriptive_stats(df: DataFrame, value_col: str) -> DataFrame:
-    """(stat, value) rows COUNT, MEAN, MEDIAN, MODE, MIN, MAX, P25..P100 of a numeric column.
+def descriptive_stats(df: DataFrame, *columns: str) -> DataFrame:
+    """(column_name, stat, value) with COUNT, MEAN, MEDIAN, MODE, MIN, MAX and P25..P100 of integer columns.
 
-    Works on tables of any size: COUNT, MEAN, MIN and MAX are one aggregation, MODE is the
-    top row of a grouped count (ties to the smallest value), and MEDIAN (0-based position
-    floor(n/2)) and the quartile ends are picked by rank from the distributed sorted values.
-    MEAN is truncated toward zero. NULLs are ignored.
+    Works on tables of any size: the distinct values of all columns are counted once, and the ranked ones
+    are picked from their distributed sort. MEAN is exact and truncated toward zero, MEDIAN is at 0-based
+    position floor(n/2), and MODE ties go to the smallest value. NULLs are ignored. A column without values
+    has COUNT 0, NULL for the next five and no quartile ends.
     """
-    spark = df.sparkSession
-    v = F.col(value_col)
-    basic = df.agg(F.count(v).alias("n"), F.avg(v).alias("mean"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
-    n = int(basic["n"])
-    rows: list[tuple[str, object]] = [("COUNT", n)]
-    if n:
-        mode = (
-            df.where(v.isNotNull())
-            .groupBy(v.alias("value"))
-            .agg(F.count(F.lit(1)).alias("c"))
-            .orderBy(F.col("c").desc(), F.col("value").asc())
-            .first()["value"]
-        )
-        ranks = quartile_ends(n)
-        picked = values_at_ranks(df, value_col, [n // 2] + [r for _, r in ranks])
-        rows += [("MEAN", int(basic["mean"])), ("MEDIAN", picked[n // 2]), ("MODE", mode), ("MIN", basic["lo"]), ("MAX", basic["hi"])]
-        rows += [(label, picked[r]) for label, r in ranks]
-    return spark.createDataFrame([(s, None if x is None else float(x)) for s, x in rows], "stat string, value double")
+    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in columns])
+    values = df.select(F.inline(items)).where("value IS NOT NULL")
+    counted = stored(values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w")), "value-counts")
+    exact = F.col("value").cast("decimal(19,0)") * F.col("w").cast("decimal(18,0)")
+    basic = counted.groupBy("column_name").agg(
+        F.sum("w").alias("n"),
+        F.sum(exact).alias("total"),
+        F.min_by("value", F.struct(-F.col("w"), "value")).alias("mode"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    found = {r["column_name"]: r for r in basic.collect()}
+    starts = _first_ranks({c: r["n"] for c, r in found.items()})
+    ranks = {}
+    for c, start in starts.items():
+        n = found[c]["n"]
+        ranks |= {(c, "MEDIAN"): start + n // 2} | {(c, label): start + rank for label, rank in quartile_ends(n)}
+    picked = rows_at_ranks(counted, [F.col("column_name"), F.col("value")], "w", list(ranks.values()))
+    rows = [(c, stat, picked[rank]["value"]) for (c, stat), rank in ranks.items()]
+    for c in columns:
+        r = found.get(c)
+        if r is None:
+            rows += [(c, "COUNT", 0), *((c, stat, None) for stat in ("MEAN", "MEDIAN", "MODE", "MIN", "MAX"))]
+            continue
+        total = int(r["total"])
+        mean = abs(total) // r["n"] * (1 if total >= 0 else -1)
+        rows += [(c, "COUNT", r["n"]), (c, "MEAN", mean), (c, "MODE", r["mode"]), (c, "MIN", r["low"]), (c, "MAX", r["high"])]
+    return df.sparkSession.createDataFrame(rows, "column_name string, stat string, value long")

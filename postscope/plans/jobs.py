@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postscope.functions.text import strip_filler_words as strip_fillers
 from postscope.functions.time import utc_year
-from postscope.operators import activity, interactions, prepare, sentiment, stats, words
+from postscope.operators import activity, interactions, networks, prepare, sentiment, stats, words
 from postscope.operators.ordering import with_positions
 from postscope.operators.topics import fit_nmf
 from postscope.session import pin_utc, scratch_path, state_path
@@ -87,6 +88,13 @@ def tweet_core(spark: SparkSession, base: str, out: str | None = None) -> DataFr
     return spark.read.parquet(out)
 
 
+def current_posts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One current row per post, stored as a table with the columns of the posts."""
+    out = out or _new_version(spark, "current_posts", base)
+    write_table(prepare.current_posts(_tweets(spark, base)), out)
+    return read_tweets(spark, out)
+
+
 def _new_version(spark: SparkSession, job: str, base: str) -> str:
     """A folder of its own for each build, so that results of earlier builds stay readable."""
     return f"{state_path(spark, job, table_path(base, 'tweets'))}/{uuid.uuid4().hex}"
@@ -223,6 +231,14 @@ def interaction_edges(spark: SparkSession, base: str) -> DataFrame:
     return interactions.interaction_edges(_tweets(spark, base))
 
 
+def reply_threads(spark: SparkSession, base: str) -> DataFrame:
+    return networks.reply_threads(_tweets(spark, base))
+
+
+def account_influence(spark: SparkSession, base: str) -> DataFrame:
+    return networks.account_influence(_tweets(spark, base))
+
+
 def _store_profile(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Compute the profile from one aggregation of the posts and write it to ``out``.
 
@@ -308,9 +324,7 @@ def activity_report(spark: SparkSession, base: str) -> DataFrame:
 
 def _numeric_tweet_columns(spark: SparkSession, base: str) -> DataFrame:
     return _tweets(spark, base).select(
-        "id",
-        "favorite_count",
-        "retweet_count",
+        "*",
         F.get("display_text_range", 0).alias("text_start"),
         F.get("display_text_range", 1).alias("text_stop"),
     )
@@ -324,6 +338,11 @@ def describe_tweets_approx(spark: SparkSession, base: str) -> DataFrame:
     return stats.describe_approx(_numeric_tweet_columns(spark, base), TWEET_NUMERIC_COLUMNS)
 
 
+def descriptive_stats(spark: SparkSession, base: str, columns: Sequence[str] = TWEET_NUMERIC_COLUMNS) -> DataFrame:
+    """Count, mean, median, mode, extremes and quartile ends of integer post columns."""
+    return stats.descriptive_stats(_numeric_tweet_columns(spark, base), *columns)
+
+
 def created_at_histogram(spark: SparkSession, base: str) -> DataFrame:
     return stats.histogram(_tweets(spark, base), "created_at")
 
@@ -351,6 +370,10 @@ def word_weights_by_year(spark: SparkSession, base: str) -> DataFrame:
     return words.word_weights_by_year(_tweets(spark, base), _stopwords(spark, base))
 
 
+def account_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return words.account_keywords(_tweets(spark, base), _stopwords(spark, base))
+
+
 def word_count(spark: SparkSession, base: str) -> DataFrame:
     return words.word_count(_tweets(spark, base))
 
