@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postscope.sources.tables import stored
+
 CAPACITIES = (512, 1024, 2048, 4096)
 GROUP_TOKENS = 1 << 22
 OVERHEAD = 128
@@ -72,6 +74,7 @@ def pack(
     """
     largest = max(capacities)
     rows = docs.select(F.col(id_col).alias("id"), F.col(length_col).cast("bigint").alias("tokens")).where("tokens > 0")
+    rows = stored(rows, "lengths")  # counting tokens is dear, and the total is needed first
     total = rows.agg(F.sum("tokens")).first()[0] or 0
     groups = -(-total // group_tokens) or 1
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tokens") - 1, F.lit(largest).cast("bigint")))
