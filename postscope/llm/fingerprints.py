@@ -35,11 +35,16 @@ def _check(digest: Column) -> Column:
     return F.xxhash64(digest)
 
 
+def _place(digest: Column, part: Column, third: int) -> Column:
+    """The digest's cell in a part of the table: each part reads its own 20 bits of the digest."""
+    shifted = F.call_function("shiftrightunsigned", digest, (part * 20).cast("int"))
+    return F.pmod(shifted.bitwiseAND(F.lit(0xFFFFF)), F.lit(third))
+
+
 def _falls_in(digest: Column, cell: Column, cells: int) -> Column:
-    """Whether ``digest`` belongs to ``cell``: each third of the table reads its own 16 bits of the digest."""
+    """Whether ``digest`` belongs to ``cell``."""
     third = cells // PARTS
-    shifted = F.call_function("shiftrightunsigned", digest, (F.floor(cell / third) * 20).cast("int"))
-    return F.pmod(shifted.bitwiseAND(F.lit(0xFFFFF)), F.lit(third)) == cell % third
+    return _place(digest, F.floor(cell / third), third) == cell % third
 
 
 def _xor(values: Column, of=lambda x: x) -> Column:
@@ -48,13 +53,21 @@ def _xor(values: Column, of=lambda x: x) -> Column:
 
 def table(digests: Column, cells: int) -> Column:
     """The cells of a set of digests: an array of (n, digest, check)."""
+    third = cells // PARTS
+
+    def placed(digest: Column) -> Column:
+        places = [_place(digest, F.lit(part), third).cast("int").alias(f"in{part}") for part in range(PARTS)]
+        return F.struct(digest.alias("digest"), _check(digest).alias("check"), *places)
 
     def cell(own: Column) -> Column:
-        return F.struct(F.size(own).alias("n"), _xor(own).alias("digest"), _xor(own, _check).alias("check"))
+        sums = _xor(own, lambda p: p["digest"]), _xor(own, lambda p: p["check"])
+        return F.struct(F.size(own).alias("n"), sums[0].alias("digest"), sums[1].alias("check"))
 
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(cells - 1)), lambda i: _let(F.filter(digests, lambda d: _falls_in(d, i, cells)), cell)
-    )
+    def part_of(every: Column, part: int) -> Column:
+        numbers = F.sequence(F.lit(0), F.lit(third - 1))
+        return F.transform(numbers, lambda i: _let(F.filter(every, lambda p: p[f"in{part}"] == i), cell))
+
+    return _let(F.transform(digests, placed), lambda every: F.concat(*(part_of(every, part) for part in range(PARTS))))
 
 
 def subtract(a: Column, b: Column) -> Column:
@@ -100,23 +113,30 @@ def peel(difference: Column, cells: int) -> Column:
     return _let(end, lambda s: F.when(emptied(s), s["found"]))
 
 
+def tables(digests: Column, sizes: tuple[int, ...] = CELLS) -> Column:
+    """The tables of a set of digests in all sizes, with the digests themselves."""
+    return F.struct(digests.alias("digests"), *(table(digests, m).alias(f"cells{m}") for m in sizes))
+
+
 def differing_digests(a: Column, b: Column, sizes: tuple[int, ...] = CELLS) -> Column:
-    """Digests that only one of two digest arrays holds, from the smallest table that can be peeled."""
-    tries = [peel(subtract(table(a, m), table(b, m)), m) for m in sizes]
-    only = lambda x, y, n: F.transform(F.array_except(x, y), lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest")))
+    """Digests that only one of two documents' ``tables`` holds, from the smallest table that can be peeled."""
+    tries = [peel(subtract(a[f"cells{m}"], b[f"cells{m}"]), m) for m in sizes]
+    only = lambda x, y, n: F.transform(
+        F.array_except(x["digests"], y["digests"]), lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest"))
+    )
     return F.coalesce(*tries, F.concat(only(a, b, 1), only(b, a, -1)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared digests over all digests of two digest arrays, from the number of differing ones."""
-    both = F.size(a) + F.size(b)
+    """Shared digests over all digests of two documents, from the number of differing ones."""
+    both = F.size(a["digests"]) + F.size(b["digests"])
     return _let(F.size(differing_digests(a, b)), lambda n: (both - n) / (both + n))
 
 
-def fingerprint(digests: Column) -> Column:
+def fingerprint(tables: Column) -> Column:
     """The smallest table as text: per cell the number of digests, their XOR and their checks' XOR in hex."""
     cells = F.transform(
-        table(digests, FINGERPRINT_CELLS), lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["digest"]), F.hex(c["check"]))
+        tables[f"cells{FINGERPRINT_CELLS}"], lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["digest"]), F.hex(c["check"]))
     )
     return F.array_join(cells, ".")
 
@@ -163,6 +183,7 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
         paragraph_digests(F.col("edited")).alias("new"),
         paragraph_digests(F.coalesce("next_text", "text")).alias("next"),
     )
+    rows = rows.select("id", "n_chars", "edited_sha256", *(tables(F.col(c)).alias(c) for c in ("own", "new", "next")))
     return rows.select(
         F.col("id").cast(docs.schema[id_col].dataType).alias(id_col),
         "n_chars",
