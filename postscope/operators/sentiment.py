@@ -128,11 +128,6 @@ def sentiment_polarity(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     return with_sentiment(rows, F.col("just_text"), lexicon_maps(lexicon)).select("id", "sentiment")
 
 
-def _scored_rows(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
-    rows = tweets.select("id", "user_id", "screen_name", "created_at", visible_text(tweets).alias("just_text"))
-    return with_sentiment(rows, F.col("just_text"), lexicon_maps(lexicon))
-
-
 def ranked_by_sentiment(scored: DataFrame, positive: bool) -> DataFrame:
     """Posts of a scored table with sentiment >= 0 (most positive first) or < 0 (most negative
     first), numbered by a distributed global order; ties by id, screen_name, just_text."""
