@@ -31,6 +31,8 @@ STATE_WORDS = 1 << 14
 SHARED_WORDS = 1 << 18
 #: Training sequences are texts cut into stretches of at most this many tokens.
 STRETCH = 1024
+#: Steps of the recursions between two scalings.
+SCALE_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -62,23 +64,37 @@ class LanguageModel:
 
 
 def _forward(model: LanguageModel, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-    """Scaled forward recursion over sequences sorted from long to short: per step the states and the scales."""
+    """Scaled forward recursion over sequences sorted from long to short.
+
+    Per step: symbols, their emissions and the states (both states x sequences), and what the states were
+    divided by. That is done at every fourth step only, which keeps them far from underflow; else None.
+    """
+    emit, move, states = np.ascontiguousarray(model.emit.T), np.ascontiguousarray(model.move.T), None
     active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
-    states = None
     for step, n in enumerate(active.tolist()):
-        states = (model.start if step == 0 else states[:n] @ model.move) * model.emit[codes[starts[:n] + step]]
-        scale = states.sum(1)
-        states = states / scale[:, None]
-        yield states, scale
+        here = codes[starts[:n] + step]
+        emitted = emit.take(here, axis=1, mode="clip")
+        states = emitted * (model.start[:, None] if step == 0 else move @ states[:, :n])
+        scale = None
+        if step % SCALE_EVERY == 0:
+            scale = states.sum(0)
+            states /= scale
+        yield here, emitted, states, scale
 
 
 def log10_likelihoods(model: LanguageModel, codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact log10 probability of each whole sequence of symbols."""
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
+    lengths = lengths[order]
     out = np.zeros(len(lengths))
-    for _, scale in _forward(model, codes, offsets[:-1][order], lengths[order]):
-        out[: len(scale)] += np.log10(scale)
+    for step, (_, _, states, scale) in enumerate(_forward(model, codes, offsets[:-1][order], lengths)):
+        n = states.shape[1]
+        if scale is not None:
+            out[:n] += np.log10(scale)
+        if lengths[n - 1] == step + 1:  # the shortest of these sequences end here
+            longer = np.searchsorted(-lengths, -step - 1, side="left")
+            out[longer:n] += np.log10(states[:, longer:].sum(0))
     result = np.empty_like(out)
     result[order] = out
     return result
@@ -88,26 +104,27 @@ def expected_counts(model: LanguageModel, codes: np.ndarray, offsets: np.ndarray
     """Baum-Welch sums over sequences: states at the start, moves between states, symbols by state."""
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
-    starts, lengths = offsets[:-1][order], lengths[order]
-    steps = list(_forward(model, codes, starts, lengths))
+    steps = list(_forward(model, codes, offsets[:-1][order], lengths[order]))
     moves = np.zeros_like(model.move)
-    seen, weights = [], []
-    after = None  # what the next step tells about this one's states
-    for step in range(len(steps) - 1, -1, -1):
-        states, scale = steps[step]
-        back = np.ones_like(states)
-        if after is not None:
-            back[: len(after)] = after @ model.move.T
-            moves += states[: len(after)].T @ after
-        here = codes[starts[: len(states)] + step]
-        seen.append(here)
-        weights.append(states * back)
-        after = model.emit[here] * back / scale[:, None]
     if not steps:
         return np.zeros(len(model.start)), moves, np.zeros_like(model.emit)
-    seen, by_state = np.concatenate(seen), np.concatenate(weights)
-    symbols = np.stack([np.bincount(seen, by_state[:, k], len(model.emit)) for k in range(len(model.start))], 1)
-    return weights[-1].sum(0), moves * model.move, symbols
+    seen, weights, filled = np.empty(len(codes), np.intp), np.empty((len(model.start), len(codes))), 0
+    after = np.empty((len(model.start), 0))  # what the next step tells about this one's states
+    while steps:
+        here, emitted, states, _ = steps.pop()
+        back = np.ones_like(states)
+        back[:, : after.shape[1]] = model.move @ after
+        states /= (states * back).sum(0)
+        own = states * back
+        moves += states[:, : after.shape[1]] @ after.T
+        after = emitted * back
+        if len(steps) % SCALE_EVERY == 0:
+            after /= after.sum(0)
+        seen[filled : filled + len(here)] = here
+        weights[:, filled : filled + len(here)] = own
+        filled += len(here)
+    symbols = np.stack([np.bincount(seen, by_state, len(model.emit)) for by_state in weights], 1)
+    return own.sum(1), moves * model.move, symbols
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
