@@ -1,9 +1,11 @@
 """A hidden Markov language model: latent states that each have their own word distribution.
 
 Word counts cover the whole training corpus. The states emit one of a bounded number of frequent words, the
-end of the text, or "a rare word"; which rare word follows from its count. Training is Baum-Welch: every
-round, tasks add up expected counts over their documents, Spark sums them, and only the model-sized sums
-reach the driver. Texts are scored by the scaled forward recursion over all their tokens.
+end of the text, or "a rare word"; which rare word follows from its count. Training is incremental
+Baum-Welch: the texts are dealt into parts, and each step renews the expected counts of one part and
+estimates the model from the counts of all parts. Tasks add up the counts over their documents, Spark sums
+them, and only the model-sized sums reach the driver. Texts are scored by the scaled forward recursion over
+all their tokens.
 
 Every known token weighs its count plus one, and all unknown tokens together weigh one, so the model and the
 plain word frequencies (``base_score``) are distributions over the same tokens.
@@ -21,10 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postscope.llm.arrowtext import slices, split_words
+from postscope.session import scratch_path
 from postscope.sources.tables import stored
 
 STATES = 8
-ROUNDS = 6
+#: Passes over all texts, and parts of a pass after each of which the model is estimated anew.
+ROUNDS = 2
+PARTS = 5
 #: Words with an emission probability of their own in every state.
 STATE_WORDS = 1 << 14
 #: Most frequent words whose counts every task holds; counts of other words are joined.
@@ -133,8 +138,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([counted.field(0).cast(pa.string()), counted.field(1)], ["word", "c"])
 
 
-def _trained(model: LanguageModel, coded: DataFrame, prior: np.ndarray) -> LanguageModel:
-    """One round of Baum-Welch over all training sequences."""
+def _summed(model: LanguageModel, coded: DataFrame) -> np.ndarray:
+    """Expected counts over all sequences of ``coded``: a row per symbol, then the moves, then the starts."""
     k, size = len(model.start), len(model.emit)
     shared = coded.sparkSession.sparkContext.broadcast(replace(model, table=None, words=None))
 
@@ -152,6 +157,11 @@ def _trained(model: LanguageModel, coded: DataFrame, prior: np.ndarray) -> Langu
     sums = sums.groupBy("row").agg(*(F.sum(f"s{i}").alias(f"s{i}") for i in range(k))).toArrow()
     total = np.zeros((size + k + 1, k))
     total[sums["row"].to_numpy()] = np.stack([sums[f"s{i}"].to_numpy() for i in range(k)], 1)
+    return total
+
+
+def _estimated(model: LanguageModel, total: np.ndarray, prior: np.ndarray) -> LanguageModel:
+    size = len(model.emit)
     # Symbols that a state has hardly met keep a share of their overall frequency.
     emit = total[:size] + prior[:, None] * 100
     move, start = total[size:-1] + 0.1, total[-1] + 0.1
@@ -194,11 +204,17 @@ def fit(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Languag
             offsets, ranks, _ = shared.value.symbols(batch.column("text"))
             codes = shared.value.coded(ranks)
             rows = [codes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["codes"])
-
-    coded = stored(texts.mapInArrow(encode, "codes binary"), "coded-texts")
-    for _ in range(rounds):
-        model = _trained(model, coded, prior)
+            parts = np.arange(len(rows), dtype=np.int32) % PARTS
+            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(parts)], ["codes", "part"])
+
+    path = scratch_path(texts.sparkSession, "coded-texts")
+    texts.mapInArrow(encode, "codes binary, part int").write.partitionBy("part").parquet(path)
+    coded = texts.sparkSession.read.schema("codes binary, part int").parquet(path)
+    sums = {}
+    for step in range(rounds * PARTS):
+        part = step % PARTS
+        sums[part] = _summed(model, coded.where(F.col("part") == part).select("codes"))
+        model = _estimated(model, sum(sums.values()), prior)
     return model
 
 
@@ -239,10 +255,8 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> Data
         rows.mapInArrow(read, f"id {kind}, n_tokens bigint, n_known bigint, base double, states double, unshared array<string>"),
         "scored-texts",
     )
-    joined = read_once.select("id", F.explode("unshared").alias("word")).groupBy("id", "word").agg(F.count(F.lit(1)).alias("n"))
-    joined = joined.join(model.table, "word").groupBy("id").agg(
-        F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more"), F.sum("n").alias("more_known")
-    )
+    joined = read_once.select("id", F.explode("unshared").alias("word")).join(model.table, "word")
+    joined = joined.groupBy("id").agg(F.sum(F.log10(F.col("c") + 1)).alias("more"), F.count(F.lit(1)).alias("more_known"))
     more = F.coalesce("more", F.lit(0.0))
     return read_once.join(joined, "id", "left").select(
         F.col("id").alias(id_col),
