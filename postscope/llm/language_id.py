@@ -21,6 +21,8 @@ from postscope.llm.arrowtext import byte_table, slices
 
 UNDETERMINED = "und"
 FEATURES = 4096
+#: Buckets in which the training rows of each language are ranked first.
+PICK_BUCKETS = 256
 #: Families of widespread languages by ISO 639-1 code; other codes form families of their own.
 FAMILIES = {
     "germanic": "af da de en is nl no sv",
@@ -96,9 +98,13 @@ def fit(labelled: DataFrame, rows_per_language: int = 400, id_col: str = "doc_id
     Rows need ``text`` and ``lang``; rows where either is null are ignored. None without usable rows.
     """
     usable = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("id").cast("string")), "id")
-    ids = usable.select(F.col(id_col).alias("id"), "lang").withColumn("rank", F.row_number().over(order))
-    ids = ids.where(F.col("rank") <= rows_per_language).select("id").distinct()
+    hashed = F.xxhash64(F.col("id").cast("string"))
+    ids = usable.select(F.col(id_col).alias("id"), "lang").withColumn("bucket", F.pmod(hashed, F.lit(PICK_BUCKETS)))
+    # The first of each bucket hold the first of all, so no task ranks all rows of a language.
+    for groups in (["lang", "bucket"], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(hashed, "id")
+        ids = ids.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= rows_per_language).drop("rank")
+    ids = ids.select("id").distinct()
     rows = usable.select(F.col(id_col).alias("id"), "text", "lang").join(F.broadcast(ids), "id", "left_semi")
     sample = rows.select("text", "lang").mapInArrow(_frequencies, "lang string, x binary").toArrow()
     x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float32).reshape(-1, FEATURES).astype(np.float64)
