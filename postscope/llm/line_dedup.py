@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postscope.llm.arrowtext import SPACE_BYTES, slices
+from postscope.operators.skew import hot_keys, salted_join
 from postscope.session import remove_scratch, scratch_path
+from postscope.sources.tables import stored
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -113,8 +115,10 @@ def dedup_lines(
     runs = LineRuns(spark)
     for batch in range(batches):
         runs.add(keys.where(F.col("part") == batch))
-    shared = runs.totals().where(F.col("docs") >= min_docs)
-    leaving = keys.join(shared, "key").where(F.col("id") != F.col("keeper"))
+    shared = stored(runs.totals().where(F.col("docs") >= min_docs), "shared-lines")
+    # A line that very many documents hold is spread over several tasks.
+    hot = hot_keys(shared, "key", "docs", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    leaving = salted_join(keys, shared, "key", hot, "id").where(F.col("id") != F.col("keeper"))
     leaving = leaving.groupBy("id").agg(F.collect_set("key").alias("leaving"))
 
     def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
