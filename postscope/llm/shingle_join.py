@@ -161,6 +161,8 @@ def _block_links(percent: int):
 
     def of_block(rows: list[dict]) -> list[tuple]:
         members = [r for r in rows if not r["is_query"]]
+        if not members:  # queries go to all blocks of their group, also to those that no member fell into
+            return []
         tree = PrefixTree([np.frombuffer(r["shingles"], np.uint64) for r in members])
         groups = np.array([r["component"] for r in members])
         keys = np.array([r["keys"] for r in members], np.int64)

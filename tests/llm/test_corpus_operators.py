@@ -91,6 +91,15 @@ def test_near_duplicates_match_all_pairs(docs, odd_texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_sets_larger_than_a_block_are_compared(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 16)
+    shared = [f"shared{i}" for i in range(200)]
+    half_alike = {i: " ".join(shared + [f"own{i}of{j}" for j in range(100)]) for i in range(1, 5)}
+    texts = half_alike | {5: half_alike[2].replace("own2of50 ", "changed ")}
+    found = by_id(shingle_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")))
+    assert {i: r.component_id for i, r in found.items()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 2}
+
+
 def test_prefix_tree_finds_exactly_the_similar_sets():
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(0, 1 << 63, 300, dtype=np.uint64))
