@@ -28,6 +28,8 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     machines = language_id.fit(docs)
+    if machines is None:  # no labelled text to learn from: every text with a letter may have a language
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(_whole_rows(docs), machines, "row")
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select("row.*")
 

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from postscope.llm import (
     decontamination,
     fingerprints,
@@ -144,6 +145,14 @@ def test_languages_are_told_apart(spark):
     assert language_id.fit(labelled.where("doc_id < 0")) is None
 
 
+def test_unlabelled_corpora_keep_their_texts(spark):
+    texts = {1: "plain words", 2: None, 3: "", 4: "12 - 34", 5: "漢字", 6: "é"}
+    docs = spark.createDataFrame([(i, t, None) for i, t in texts.items()], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert set(by_id(kept)) == {1, 5, 6}
+
+
 def test_benchmark_windows_match_brute_force(spark, docs):
     items = [("a", " ".join(f"Word{i}" for i in range(10, 30))), ("b", "one, two"), ("c", None), (None, "own line of six"), ("a", "")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
