@@ -434,8 +434,7 @@ def sentiment_by_account(spark: SparkSession, base: str) -> DataFrame:
 
 TOPICS = 9
 TOPIC_TERMS = 15
-#: The fit ends when a round lowers the loss by less than this share of the starting loss.
-TOPIC_TOLERANCE = 5e-4
+#: Outer bound; the fit ends earlier, when its loss has settled.
 TOPIC_ROUNDS = 200
 
 
@@ -448,14 +447,14 @@ def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int =
     keyed by the input files and the parameters, so the topic jobs reuse one fit.
     """
     tweets_path, stop_path = table_path(base, "tweets"), table_path(base, "stopwords")
-    key = f"{fingerprint(spark, tweets_path, stop_path)}-k{k}-i{max_iter}-t{TOPIC_TOLERANCE}-s{seed}-f{STORED_FORMAT}"
+    key = f"{fingerprint(spark, tweets_path, stop_path)}-k{k}-i{max_iter}-s{seed}-f{STORED_FORMAT}"
     root = state_path(spark, "topic_model", key)
     done = f"{root}/complete"
     if not _exists(spark, done):
         entries = words.post_terms(_tweets(spark, base), _stopwords(spark, base))
         # One document per post id; the words of a post fetched twice count twice.
         X = entries.groupBy(F.col("id").alias("doc"), "term").agg(F.sum("cnt").alias("value"))
-        model = fit_nmf(X, k=k, max_iter=max_iter, tol=TOPIC_TOLERANCE, seed=seed)
+        model = fit_nmf(X, k=k, max_iter=max_iter, seed=seed)
         write_table(model.W, f"{root}/W")
         write_table(model.H, f"{root}/H")
         write_table(spark.createDataFrame([(len(model.losses),)], "rounds int"), done)

@@ -70,6 +70,16 @@ def test_topic_jobs_shapes(spark, tables_dir):
         assert abs(r.s - 1.0) < 1e-9
 
 
+def test_topic_fit_ends_when_the_loss_has_settled(spark, tables_dir, monkeypatch):
+    from postscope.plans import jobs
+
+    fits = []
+    monkeypatch.setattr(jobs, "fit_nmf", lambda *args, **named: fits.append(fit_nmf(*args, **named)) or fits[-1])
+    jobs.topic_model(spark, tables_dir, k=3)
+    losses = fits[0].losses
+    assert len(losses) == jobs.TOPIC_ROUNDS or losses[-2] - losses[-1] < 1e-4 * losses[0]
+
+
 def test_empty_matrix_gives_empty_factors(spark):
     X = spark.createDataFrame([], "doc long, term string, value double")
     model = fit_nmf(X, k=3, max_iter=2)
