@@ -230,7 +230,7 @@ def test_forward_recursion_sums_over_all_state_paths():
 
 def test_base_score_uses_counts_of_all_words(docs, odd_texts, monkeypatch):
     monkeypatch.setattr(language_model, "SHARED_WORDS", 50)
-    monkeypatch.setattr(language_model, "STATE_WORDS", 20)
+    monkeypatch.setattr(language_model, "STATE_COUNT", 4)
     training = docs.where("doc_id % 2 = 1")
     found = by_id(language_model.score(docs, language_model.fit(training, states=2, rounds=2)))
     counts = Counter(w for i, t in odd_texts.items() if i % 2 for w in [*words(t), None])
@@ -242,6 +242,21 @@ def test_base_score_uses_counts_of_all_words(docs, odd_texts, monkeypatch):
         assert found[i].score < 0
 
 
+def test_states_emit_all_words_above_the_count(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "STATE_COUNT", 2)
+    found = []
+    for held_by_tasks in (1 << 19, 50):
+        monkeypatch.setattr(language_model, "SHARED_WORDS", held_by_tasks)
+        model = language_model.fit(docs, states=2, rounds=1)
+        emitted = model.emit.sum(0)
+        if model.tail is not None:
+            emitted = emitted + list(model.tail.selectExpr("sum(s0)", "sum(s1)").first())
+        assert emitted == pytest.approx(np.ones(2))
+        found.append({i: r.score for i, r in by_id(language_model.score(docs, model)).items()})
+    assert model.own == 50 and model.tail.count() > 400
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_empty_tables_give_empty_results(no_docs, spark, tokenizer):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert token_counts.token_counts(no_docs, tokenizer).count() == 0
