@@ -35,7 +35,7 @@ PARTS = 5
 STATE_COUNT = 10
 #: Occurrences that each word has besides its own, spread over the states as all tokens are.
 PULL = 10.0
-#: Most frequent words whose counts and emissions every task holds; those of other words are joined.
+#: Most frequent emitted words whose counts and emissions every task holds; those of other words are joined.
 SHARED_WORDS = 1 << 19
 #: Training sequences are texts cut into stretches of at most this many tokens.
 STRETCH = 1024
@@ -47,12 +47,12 @@ SCALE_EVERY = 4
 class LanguageModel:
     """Counts and state parameters. Symbols are the ranks of frequent words, then "rare", then the end."""
 
-    words: pa.Array  # the most frequent words, by rank
+    words: pa.Array  # the most frequent of the words that states emit, by rank
     counts: np.ndarray
     tokens: int  # in the training texts, ends included
     distinct: int
     ends: int
-    own: int  # shared words that are symbols
+    own: int  # how many these are
     rare_weight: float  # of all words that are not, and of unknown ones
     start: np.ndarray  # states
     move: np.ndarray  # states x states
@@ -67,7 +67,7 @@ class LanguageModel:
         return offsets + np.arange(len(offsets)), np.insert(ranks, offsets[1:], -2), words
 
     def coded(self, ranks: np.ndarray) -> np.ndarray:
-        coded = np.where((ranks < 0) | (ranks >= self.own), self.own, ranks)
+        coded = np.where(ranks < 0, self.own, ranks)
         coded[ranks == -2] = self.own + 1
         return coded.astype(np.int32)
 
@@ -213,14 +213,14 @@ def _summed(model: LanguageModel, coded: DataFrame) -> tuple[np.ndarray, DataFra
         yield listed(total[rows], pa.array(rows), pa.nulls(len(rows), pa.string()))
 
     sums = _with_emissions(coded, model).mapInArrow(add_up, "row bigint, word string, " + ", ".join(f"{s} double" for s in names))
-    sums = sums.groupBy("row", "word").agg(*(F.sum(s).alias(s) for s in names))
+    sums = sums.groupBy("row", "word").agg(*(F.sum(s).cast("float").alias(s) for s in names))
     tail = None
     if model.tail is not None:
         sums = stored(sums, "expected-counts")
         tail = sums.where("word IS NOT NULL").drop("row")
     own = sums.where("row IS NOT NULL").drop("word").toArrow()
     shared.destroy()
-    total = np.zeros((size + k + 1, k))
+    total = np.zeros((size + k + 1, k), np.float32)
     total[own["row"].to_numpy()] = np.stack([own[s].to_numpy() for s in names], 1)
     return total, tail
 
@@ -232,7 +232,7 @@ def _estimated(model: LanguageModel, sums: list[tuple[np.ndarray, DataFrame | No
     """
     size, names = len(model.emit), _states(model)
     total = sum(own for own, _ in sums)
-    by_state = total[:size].sum(0) + 1e-3
+    by_state = total[:size].sum(0, dtype=np.float64) + 1e-3
     if model.tail is not None:
         tail = reduce(DataFrame.unionByName, [t for _, t in sums]).groupBy("word").agg(*(F.sum(s).alias(s) for s in names))
         by_state += [x or 0.0 for x in tail.agg(*(F.sum(s) for s in names)).first()]
@@ -247,7 +247,7 @@ def _estimated(model: LanguageModel, sums: list[tuple[np.ndarray, DataFrame | No
         whole = whole + list(spread.agg(*(F.sum(s) for s in names)).first())
         spread = spread.select("word", "prior", *((F.col(s) / float(x)).alias(s) for s, x in zip(names, whole)))
     move, start = total[size:-1] + 0.1, total[-1] + 0.1
-    return replace(model, start=start / start.sum(), move=move / move.sum(1, keepdims=True), emit=emit / whole, tail=spread)
+    return replace(model, start=start / start.sum(), move=move / move.sum(1, keepdims=True), emit=(emit / whole).astype(np.float32), tail=spread)
 
 
 def fit(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> LanguageModel:
@@ -259,17 +259,17 @@ def fit(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Languag
         F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(emits, F.col("c"))), F.lit(0)), F.count_if(emits)
     ).first()
     ends = texts.count()
-    top = table.orderBy(F.col("c").desc(), "word").limit(SHARED_WORDS)
+    top = table.where(emits).orderBy(F.col("c").desc(), "word").limit(SHARED_WORDS)
     # States start with slightly different frequencies of each word.
     names = [f"s{i}" for i in range(states)]
     noise = [(F.pmod(F.xxhash64("word", F.lit(i)), F.lit(1 << 20)) / float(1 << 20) + 0.5).alias(s) for i, s in enumerate(names)]
-    top = top.select("word", "c", *noise).toArrow()
+    top = top.select("word", "c", *(n.cast("float").alias(s) for n, s in zip(noise, names))).toArrow()
     counts = top["c"].to_numpy().astype(np.int64)
-    own = min(emitting, len(counts))
+    own = len(counts)
     rare = float(in_words - in_emitting + distinct - emitting + 1)
     weight = float(in_words + distinct + 1 + ends + 1)
-    prior = np.concatenate([counts[:own] + 1.0, [rare, ends + 1.0]]) / weight
-    emit = prior[:, None] * np.vstack([np.stack([top[s].to_numpy()[:own] for s in names], 1), np.ones((2, states))])
+    prior = np.concatenate([counts + 1.0, [rare, ends + 1.0]]) / weight
+    emit = prior[:, None] * np.vstack([np.stack([top[s].to_numpy() for s in names], 1), np.ones((2, states))])
     whole, tail = emit.sum(0), None
     if emitting > own:
         last = top.slice(len(top) - 1).to_pylist()[0]
@@ -288,7 +288,7 @@ def fit(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Languag
         rare_weight=rare,
         start=np.full(states, 1 / states),
         move=np.full((states, states), 0.05 / states) + 0.95 * np.eye(states),
-        emit=emit / whole,
+        emit=(emit / whole).astype(np.float32),
         table=table,
         tail=tail,
     )
@@ -336,15 +336,13 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> Data
             offsets, ranks, words = known.symbols(batch.column("text"))
             codes = known.coded(ranks)
             add = lambda x: np.add.reduceat(x, offsets[:-1], dtype=np.float64)
-            weights = logs[ranks]
             is_known = (ranks >= 0) | ((ranks == -2) & (known.ends > 0))
             columns = {
                 "id": batch.column("id"),
                 "n_tokens": pa.array(np.diff(offsets)),
                 "n_known": pa.array(add(is_known).astype(np.int64)),
-                "base": pa.array(add(weights)),
+                "base": pa.array(add(logs[ranks])),
                 "unshared": _unshared(offsets, ranks, words),
-                "rare": pa.array(add(np.where(codes == known.own, weights, 0))),
                 "codes": pa.array([_packed(codes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()),
             }
             yield pa.RecordBatch.from_pydict(columns)
@@ -353,12 +351,12 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> Data
         for batch in slices(batches, "codes", 4 << 20):
             known, codes, offsets, _ = _opened(shared.value, batch)
             rare = np.add.reduceat(codes == known.own, offsets[:-1], dtype=np.int64)
-            states = log10_likelihoods(known, codes, offsets) + batch.column("rare").to_numpy() - rare * np.log10(known.rare_weight)
+            states = log10_likelihoods(known, codes, offsets) - rare * np.log10(known.rare_weight)
             columns = {c: batch.column(c) for c in ("id", "n_tokens", "n_known", "base", "unshared")}
             yield pa.RecordBatch.from_pydict(columns | {"states": pa.array(states)})
 
     kept = f"id {kind}, n_tokens bigint, n_known bigint, base double, unshared array<string>"
-    coded = rows.mapInArrow(read, f"{kept}, rare double, codes binary")
+    coded = rows.mapInArrow(read, f"{kept}, codes binary")
     if model.tail is not None:
         coded = stored(coded.withColumn("row", F.monotonically_increasing_id()), "coded-texts")
     read_once = stored(_with_emissions(coded, model).mapInArrow(weigh, f"{kept}, states double"), "scored-texts")

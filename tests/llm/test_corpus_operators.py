@@ -248,7 +248,7 @@ def test_states_emit_all_words_above_the_count(docs, monkeypatch):
     for held_by_tasks in (1 << 19, 50):
         monkeypatch.setattr(language_model, "SHARED_WORDS", held_by_tasks)
         model = language_model.fit(docs, states=2, rounds=1)
-        emitted = model.emit.sum(0)
+        emitted = model.emit.sum(0, dtype=float)
         if model.tail is not None:
             emitted = emitted + list(model.tail.selectExpr("sum(s0)", "sum(s1)").first())
         assert emitted == pytest.approx(np.ones(2))
