@@ -202,11 +202,13 @@ def _summed(model: LanguageModel, coded: DataFrame) -> tuple[np.ndarray, DataFra
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size + k + 1, k))
-        for batch in slices(batches, "codes", 4 << 20):
+        for batch in slices(batches, "codes", 2 << 20):
             known, codes, offsets, words = _opened(shared.value, batch)
             cuts = [n for x in np.diff(offsets).tolist() for n in [*[STRETCH] * (x // STRETCH), x % STRETCH] if n]
             start, moves, symbols = expected_counts(known, codes, np.concatenate([[0], np.cumsum(cuts)]).astype(np.int64))
-            total += np.vstack([symbols[:size], moves, start[None]])
+            total[:size] += symbols[:size]
+            total[size:-1] += moves
+            total[-1] += start
             if len(words):
                 yield listed(symbols[size:], pa.nulls(len(words), pa.int64()), words)
         rows = np.flatnonzero(total.sum(1))
