@@ -1,17 +1,26 @@
-"""Order-insensitive comparison of Spark results with DuckDB results of the reference SQL."""
+"""The folder of test tables, and order-insensitive comparison of Spark results with DuckDB's."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
 import math
+import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 TABLES = ("tweets", "tweet_user", "stopwords", "lexicon")
 
 
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def normalize(value):
     if value is None:
         return None

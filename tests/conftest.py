@@ -7,16 +7,10 @@ import tempfile
 
 import pytest
 
+from compare import data_root
 from postscope.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     # A checkpoint folder of its own: no test reads what an earlier session stored.

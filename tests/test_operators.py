@@ -221,7 +221,7 @@ def test_approximate_describe_keeps_rank_error_within_one_percent(spark, tables_
 def test_approximate_top_words_meet_their_bounds(spark, folder):
     import os
 
-    from conftest import data_root
+    from compare import data_root
     from postscope.plans import jobs
 
     base = os.path.join(data_root(), folder)

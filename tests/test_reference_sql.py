@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from compare import diff, duckdb_rows, spark_rows
-from conftest import data_root
+from compare import data_root, diff, duckdb_rows, spark_rows
 from postscope.plans import jobs
 from postscope.plans.sql import reference_sql
 
