@@ -32,8 +32,10 @@ SPACED_WORDS = byte_table(SPACE_BYTES)
 ALNUM_WORDS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows whose ``column`` holds about ``most`` bytes (one row at least)."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES, most_rows: int = 1 << 31
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of at most ``most_rows`` whose ``column`` holds about ``most`` bytes (one row at least)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -41,6 +43,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+            stop = min(stop, start + most_rows)
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscope.llm import decontamination, fingerprints, language_id, language_model, line_dedup, main_text, packing, shingle_join, token_counts, url_rules
+from postscope.llm import decontamination, fingerprints, language_id, language_model, line_dedup, main_text, packing, shingle_join, token_alignment, token_counts, url_rules
 
 #: Texts beyond this many tokens do not fit one training sequence.
 TOKEN_LIMIT = 2048
@@ -110,3 +110,12 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     addressed = pages.select(F.struct("page_id", "url").alias("page"), "html")
     texts = main_text.extract(addressed, main_text.fit(pages), "page")
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer meet in every document."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    scores = token_alignment.align(_table(spark, folder, "documents"), *paths).scores()
+    return scores.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
