@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postscope.llm import decontamination, fingerprints, language_id, language_model, line_dedup, main_text, packing, shingle_join, token_alignment, token_counts, url_rules
+from postscope.llm import decontamination, fingerprints, language_id, language_model, line_dedup, main_text, near_copies, packing, shingle_join, token_alignment, token_counts, url_rules
 
 #: Texts beyond this many tokens do not fit one training sequence.
 TOKEN_LIMIT = 2048
@@ -119,3 +119,8 @@ def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
     )
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and which one of each group is kept."""
+    return near_copies.near_copies(_table(spark, folder, "documents"))

@@ -1,16 +1,9 @@
 """Join documents whose sets of word n-grams have a Jaccard similarity of 0.8 or more, by prefix trees.
 
 A set of hashed n-grams in a global order is a path from the root of a prefix tree; similar sets share
-long stretches of their paths. The join works in these steps:
-
-1. Documents with equal sets become one set with one representative.
-2. Sets meet in the subtrees of ``ORDERS`` global orders: in each order a set belongs to the subtree of its
-   first three n-grams. Two sets of similarity s share a given one with probability s ** 3, so a pair at
-   0.8 misses all of them with probability 1e-10.
-3. In every subtree, the set with most company is compared with the others. That links the bulk of
-   large groups without comparing all pairs.
-4. In subtrees that still hold several components, every set outside the largest component is compared
-   with all sets of other components, each pair in the first subtree that it shares.
+long stretches of their paths. Sets meet in the subtrees of ``ORDERS`` global orders: in each order a set
+belongs to the subtree of its first four n-grams, or three if it is small. Two sets of similarity s share a
+given one with probability s ** 4 or more, so a pair at 0.8 misses all of them with probability 5e-8.
 
 Comparisons are exact. A task gets a bounded block of sets, puts them into a prefix tree and walks it with
 each query, sharing the overlap of common prefixes and leaving a subtree when the remaining lengths can no
@@ -19,55 +12,21 @@ longer reach the threshold.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
-import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from postscope.llm.arrowtext import slices, split_words
-from postscope.operators.graph import components
-from postscope.sources.tables import stored
+from postscope.llm.set_links import similar_groups
+from postscope.llm.shingles import ODD
 
 WORDS = 5
 PERCENT = 80
 ORDERS = 32
-FIRST = 3
-#: N-grams that one block of sets holds, about; larger subtrees are cut into several blocks.
-BLOCK_SHINGLES = 1 << 19
-_ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Where a set's third n-gram has a larger hash than this, as in small sets, three make up the key. Sets that
+#: share their first three agree on that.
+SMALL_SET = np.uint64((1 << 64) // 5)
 _SEEDS = np.random.default_rng(5).integers(1, 1 << 63, (2, ORDERS), dtype=np.uint64)
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(29))
-
-
-def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """The sorted distinct hashes of each text's word n-grams; of all its words if it has fewer."""
-    offsets, flat = split_words(texts)
-    coded = flat.dictionary_encode()
-    own = np.array([xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()] or [0], np.uint64)
-    hashes = own[coded.indices.to_numpy()] if len(flat) else own[:0]
-    grams = np.zeros(max(0, len(hashes) - words + 1), np.uint64)
-    for i in range(words):
-        grams = grams * _ODD + hashes[i : i + len(grams)]
-    grams = _mixed(grams)
-    for a, b in zip(offsets[:-1], offsets[1:]):
-        if b - a >= words:
-            yield np.unique(grams[a : b - words + 1])
-        elif b > a:
-            whole = np.zeros(1, np.uint64) + np.uint64(b - a)
-            for h in hashes[a:b]:
-                whole = whole * _ODD + h
-            yield _mixed(whole)
-        else:
-            yield grams[:0]
-
-
 def _subtrees(shingles: np.ndarray) -> np.ndarray:
     """In each global order, a key made of the set's first n-grams. Tiny sets have only equal partners."""
     n = len(shingles)
@@ -78,8 +37,9 @@ def _subtrees(shingles: np.ndarray) -> np.ndarray:
     for i in range(0, ORDERS, at_once):
         mask, factor = _SEEDS[0, i : i + at_once, None], _SEEDS[1, i : i + at_once, None] | np.uint64(1)
         ordered = (shingles[None] ^ mask) * factor
-        ordered.partition(FIRST - 1, axis=1)
-        keys.append(ordered[:, :FIRST].sum(1, dtype=np.uint64) + np.arange(i, i + len(ordered), dtype=np.uint64) * _ODD)
+        ordered.partition((2, 3), axis=1)
+        own = ordered[:, :3].sum(1, dtype=np.uint64) + np.where(ordered[:, 2] < SMALL_SET, ordered[:, 3], 0).astype(np.uint64)
+        keys.append(own + np.arange(i, i + len(ordered), dtype=np.uint64) * ODD)
     return np.concatenate(keys).view(np.int64)
 
 
@@ -156,99 +116,18 @@ class PrefixTree:
         return self.order[np.concatenate(found)] if found else self.order[:0]
 
 
-def _block_links(percent: int):
-    """Links between queries and members of each block; rows arrive sorted by block."""
-
-    def of_block(rows: list[dict]) -> list[tuple]:
-        members = [r for r in rows if not r["is_query"]]
-        if not members:  # queries go to all blocks of their group, also to those that no member fell into
-            return []
-        tree = PrefixTree([np.frombuffer(r["shingles"], np.uint64) for r in members])
-        groups = np.array([r["component"] for r in members])
-        keys = np.array([r["keys"] for r in members], np.int64)
-        subtree = rows[0]["subtree"]
-        found = []
-        for r in rows:
-            if r["is_query"]:
-                done = groups == r["component"]
-                if subtree is not None:
-                    own = np.array(r["keys"], np.int64)
-                    done |= (keys == own).argmax(1) < (own == subtree).argmax()
-                near = tree.similar(np.frombuffer(r["shingles"], np.uint64), percent, done)
-                found += [(r["id"], members[i]["id"]) for i in near]
-        return found
-
-    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block: list[dict] = []
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                if block and block[0]["block"] != row["block"]:
-                    found += of_block(block)
-                    block = []
-                block.append(row)
-            yield _links(found, batch)
-        if block:
-            yield _links(of_block(block), batch)
-
-    def _links(found: list[tuple], like: pa.RecordBatch) -> pa.RecordBatch:
-        kind = like.schema.field("id").type
-        return pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], kind), pa.array([y for _, y in found], kind)], ["a", "b"])
+def _describe(sets: list[np.ndarray]) -> tuple[list[np.ndarray], list[None]]:
+    return [_subtrees(s) for s in sets], [None] * len(sets)
 
-    return links
 
+def _matcher(percent: int):
+    """Members of a block as a prefix tree that queries walk."""
 
-def _compare(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the queries and members of ``blocks``."""
-    kind = sets.schema["id"].dataType.simpleString()
-    rows = blocks.join(sets, "id")
-    parts = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.repartition(parts, "block").sortWithinPartitions("block")
-    return rows.mapInArrow(_block_links(percent), f"a {kind}, b {kind}")
+    def build(members: list[dict]):
+        tree = PrefixTree([np.frombuffer(m["shingles"], np.uint64) for m in members])
+        return lambda query, skip: tree.similar(np.frombuffer(query["shingles"], np.uint64), percent, skip)
 
-
-def _blocks(rows: DataFrame, group: str, part: Column, is_query: bool) -> DataFrame:
-    """``rows`` as queries or members of the block ``part`` of their group, a hub or a subtree's key."""
-    block = F.xxhash64(F.lit(group), group, part.cast("bigint")).alias("block")
-    subtree = F.col("key") if group == "key" else F.lit(None).cast("bigint")
-    return rows.select(block, F.lit(is_query).alias("is_query"), "id", "component", subtree.alias("subtree"))
-
-
-def _hub_blocks(live: DataFrame) -> DataFrame:
-    """In each subtree, the set with most company as the query and the others as members."""
-    busy = live.groupBy("id").agg(F.sum("company").alias("degree"))
-    hubs = live.join(busy, "id").groupBy("key").agg(F.min_by("id", F.struct(-F.col("degree"), "id")).alias("hub"))
-    stars = live.join(hubs, "key").where("id <> hub").select("hub", "id", "n").distinct()
-    cut = stars.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("parts"))
-    members = stars.join(cut, "hub").withColumn("component", F.col("id"))
-    queries = cut.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
-    queries = queries.withColumn("id", F.col("hub")).withColumn("component", F.col("hub"))
-    return _blocks(members, "hub", F.pmod(F.xxhash64("id"), "parts"), False).unionByName(_blocks(queries, "hub", F.col("part"), True))
-
-
-def _mixed_blocks(live: DataFrame, joined: DataFrame) -> DataFrame:
-    """In each subtree with several components, all sets as members and those outside the largest one as queries."""
-    labelled = live.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("n"))
-    mixed = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("sets", "component")).alias("largest"),
-        F.max_by("n", F.struct("sets", "component")).alias("largest_n"),
-        F.sum("n").alias("all_n"),
-        F.count(F.lit(1)).alias("components"),
-    )
-    mixed = mixed.where("components > 1").select(
-        "key",
-        "largest",
-        F.ceil(F.col("all_n") / BLOCK_SHINGLES).alias("rows"),
-        F.ceil((F.col("all_n") - F.col("largest_n")) / BLOCK_SHINGLES).alias("columns"),
-    )
-    dealt = labelled.join(mixed, "key")
-    each = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    row, column = F.pmod(F.xxhash64("id"), F.col("rows")), F.pmod(F.xxhash64("id"), F.col("columns"))
-    members = dealt.withColumn("row", row).withColumn("column", each("columns"))
-    queries = dealt.where("component <> largest").withColumn("column", column).withColumn("row", each("rows"))
-    at = F.col("row") * F.col("columns") + F.col("column")
-    return _blocks(members, "key", at, False).unionByName(_blocks(queries, "key", at, True))
+    return build
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_col: str = "doc_id") -> DataFrame:
@@ -259,41 +138,4 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     their sets' Jaccard similarity is at least ``percent`` / 100. Ids should be unique and not null; rows
     without an id stay alone, and of repeated ids any one text takes part in comparisons.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col("text").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            sizes, marks, keys = [], [], []
-            for own in _sets(batch.column("text"), words):
-                sizes.append(len(own))
-                marks.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
-                keys.append(_subtrees(own))
-            columns = [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "mark", "keys"])
-
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
-            own = list(_sets(batch.column("text"), words))
-            columns = [pa.array([s.tobytes() for s in own], pa.binary()), pa.array([_subtrees(s) for s in own], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "shingles", "keys"])
-
-    every = stored(rows.mapInArrow(summarise, f"id {kind}, n bigint, mark binary, keys array<bigint>"), "shingle-keys")
-    heads = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("id").alias("head"))
-    own = every.join(heads, "mark").where("id = head").select("id", "n", F.posexplode("keys").alias("order", "key"))
-    company = own.groupBy("key", "order").agg(F.count(F.lit(1)).alias("company"), F.bit_xor(F.xxhash64("id")).alias("members"))
-    # Subtrees of several orders often hold the same sets; the first order's is enough.
-    company = company.where("company > 1").groupBy("members", "company").agg(F.min_by("key", "order").alias("key"))
-    live = stored(own.select("id", "n", "key").join(company.select("key", "company"), "key"), "shingle-groups")
-    compared = rows.join(live.select("id").distinct(), "id", "left_semi")
-    sets = stored(compared.mapInArrow(list_shingles, f"id {kind}, shingles binary, keys array<bigint>"), "shingle-sets")
-
-    joined = components(_compare(_hub_blocks(live), sets, percent))
-    more = _compare(_mixed_blocks(live, joined), sets, percent)
-    joined = components(more.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-    return (
-        every.select("id", "n", "mark")
-        .join(heads, "mark", "left")
-        .join(joined.select(F.col("id").alias("head"), "component"), "head", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "head", "id").alias("component_id"))
-    )
+    return similar_groups(docs, words, _describe, _matcher(percent), id_col)

@@ -18,6 +18,7 @@ from postscope.llm import (
     line_dedup,
     main_text,
     packing,
+    set_links,
     shingle_join,
     token_counts,
     url_rules,
@@ -93,7 +94,7 @@ def test_near_duplicates_match_all_pairs(docs, odd_texts):
 
 
 def test_sets_larger_than_a_block_are_compared(spark, monkeypatch):
-    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 16)
+    monkeypatch.setattr(set_links, "BLOCK_SHINGLES", 16)
     shared = [f"shared{i}" for i in range(200)]
     half_alike = {i: " ".join(shared + [f"own{i}of{j}" for j in range(100)]) for i in range(1, 5)}
     texts = half_alike | {5: half_alike[2].replace("own2of50 ", "changed ")}
