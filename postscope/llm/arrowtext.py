@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE_BYTES = bytes([0x20, *range(0x09, 0x0E)])
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def byte_table(separators: bytes) -> bytes:
@@ -45,6 +45,7 @@ def slices(
             stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
             stop = min(stop, start + most_rows)
             yield batch.slice(start, stop - start)
+            pa.default_memory_pool().release_unused()
             start = stop
 
 

@@ -7,11 +7,13 @@ A window is ``window`` consecutive words of an item, or all words of a shorter i
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,10 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from postscope.llm.arrowtext import ALNUM_WORDS, slices, split_words
+from postscope.sources.tables import stored
 
 WINDOW = 13
-#: Items are put into automata of at most about this many bytes of text, one broadcast each.
-AUTOMATON_BYTES = 4 << 20
+#: Items are put into automata of about this many bytes of text each, built by one task each.
+AUTOMATON_BYTES = 1 << 20
+#: Automata that tasks hold at once. Texts stream through those of larger benchmarks in several rounds.
+AUTOMATA_AT_ONCE = 8
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
@@ -124,44 +129,73 @@ class Automaton:
         return spans, found
 
 
-_HITS = "id {}, n_words bigint, spans array<struct<start: bigint, end: bigint>>, items array<string>"
+_SPANS_DDL = "array<struct<start: bigint, end: bigint>>"
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
-def _hits(rows: DataFrame, automaton: Automaton) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(automaton)
+def _found(automaton: Automaton, vocabulary: pa.Array, offsets: np.ndarray, words: pa.Array) -> Iterator[tuple[int, list[tuple[int, int]], set[str]]]:
+    """Texts with hits: their number, spans of words and items, once or several times each."""
+    codes = pc.fill_null(pc.index_in(words, value_set=vocabulary), -1).to_numpy(zero_copy_only=False)
+    # Only unbroken runs of the items' words that are as long as the shortest window can be hit.
+    edges = np.flatnonzero(codes < 0)
+    cuts = np.unique(np.concatenate([offsets, edges, edges + 1])).astype(np.int64)
+    long = np.flatnonzero(np.diff(cuts) >= automaton.shortest)
+    for a, b in zip(cuts[long].tolist(), cuts[long + 1].tolist()):
+        if codes[a] < 0:
+            continue
+        hit, items = automaton.scan(codes[a:b].tolist())
+        if hit:
+            row = int(np.searchsorted(offsets, a, side="right")) - 1
+            base = a - int(offsets[row])
+            yield row, [(base + s, base + e) for s, e in hit], items
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Spans in order, those that touch as one."""
+    out: list[dict[str, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1]["end"]:
+            out[-1]["end"] = max(end, out[-1]["end"])
+        else:
+            out.append({"start": start, "end": end})
+    return out
+
+
+def _scanned(rows: DataFrame, automata: list[bytes], keeps_text: bool) -> DataFrame:
+    """``rows`` with the spans and items that these automata find added to those found before."""
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, {'text string, ' * keeps_text}n_words bigint, spans {_SPANS_DDL}, items array<string>"
+    shared = rows.sparkSession.sparkContext.broadcast(automata)
 
     def stream(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        vocabulary = pa.array(list(known.words), pa.large_string())
+        known = [pickle.loads(a) for a in shared.value]
+        known = [(a, pa.array(list(a.words), pa.large_string())) for a in known]
         for batch in slices(batches, "text"):
             offsets, words = split_words(batch.column("text"), ALNUM_WORDS)
-            codes = pc.fill_null(pc.index_in(words, value_set=vocabulary), -1).to_numpy(zero_copy_only=False)
-            # Only unbroken runs of the items' words that are as long as the shortest window can be hit.
-            edges = np.flatnonzero(codes < 0)
-            cuts = np.unique(np.concatenate([offsets, edges, edges + 1])).astype(np.int64)
-            long = np.flatnonzero(np.diff(cuts) >= known.shortest)
-            spans: list[list[dict[str, int]]] = [[] for _ in range(batch.num_rows)]
-            items: list[set[str]] = [set() for _ in range(batch.num_rows)]
-            for a, b in zip(cuts[long].tolist(), cuts[long + 1].tolist()):
-                if codes[a] < 0:
-                    continue
-                hit, found = known.scan(codes[a:b].tolist())
-                if hit:
-                    row = int(np.searchsorted(offsets, a, side="right")) - 1
-                    base = a - int(offsets[row])
-                    spans[row] += [{"start": base + s, "end": base + e} for s, e in hit]
-                    items[row] |= found
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id"),
-                    pa.array(np.diff(offsets)),
-                    pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                    pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-                ],
-                ["id", "n_words", "spans", "items"],
-            )
-
-    return rows.mapInArrow(stream, _HITS.format(rows.schema["id"].dataType.simpleString()))
+            spans = [[(s["start"], s["end"]) for s in found] for found in batch.column("spans").to_pylist()]
+            items = [set(found) for found in batch.column("items").to_pylist()]
+            for automaton, vocabulary in known:
+                for row, hit, names in _found(automaton, vocabulary, offsets, words):
+                    spans[row] += hit
+                    items[row] |= names
+            found = [pa.array(map(_merged, spans), _SPANS), pa.array(map(sorted, items), pa.list_(pa.string()))]
+            names = ["id", "text"] if keeps_text else ["id"]
+            columns = [*(batch.column(name) for name in names), pa.array(np.diff(offsets)), *found]
+            yield pa.RecordBatch.from_arrays(columns, [*names, "n_words", "spans", "items"])
+
+    return rows.mapInArrow(stream, schema)
+
+
+def _automata(benchmark: DataFrame, window: int, automaton_bytes: int) -> DataFrame:
+    """``part`` and ``automaton``: the items dealt by text into automata, each built by a task."""
+    names = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").where("text IS NOT NULL")
+    size = names.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part = F.pmod(F.xxhash64("text"), F.lit(-(-size // automaton_bytes) or 1))
+
+    def build(table: pa.Table) -> pa.Table:
+        automaton = Automaton(zip(table["name"].to_pylist(), table["text"].to_pylist()), window)
+        return pa.table({"part": table["part"][:1], "automaton": pa.array([pickle.dumps(automaton)], pa.binary())})
+
+    return stored(names.withColumn("part", part).groupBy("part").applyInArrow(build, "part bigint, automaton binary"), "automata")
 
 
 def benchmark_hits(
@@ -171,31 +205,23 @@ def benchmark_hits(
     automaton_bytes: int = AUTOMATON_BYTES,
     id_col: str = "doc_id",
 ) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit``, the hit ``spans`` (word positions) and the ``items`` found.
+    """Per document: the id, ``n_words``, ``n_hit``, the hit ``spans`` (word positions) and the ``items`` found.
 
     ``docs`` has ``text``; ``benchmark`` has ``item_id`` and ``text``. Null texts have no words and items
-    without words no window. A null item id marks words but names no item; repeated ids count once.
-    Benchmarks larger than one automaton are cut into several and the results joined by document id,
-    which must then be unique.
+    without words no window. A null item id marks words but names no item; repeated ids count once. Repeated
+    and null document ids each keep their own row, however large the benchmark is.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col("text").alias("text"))
-    names = benchmark.select(F.col("item_id").cast("string").alias("name"), "text")
-    size = names.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // automaton_bytes) or 1
-    part = F.pmod(F.xxhash64("text"), F.lit(parts))
-    found = [_hits(rows, Automaton(names.where(part == i).toLocalIterator() if parts > 1 else names.collect(), window)) for i in range(parts)]
-    hits = found[0]
-    if parts > 1:
-        for other in found[1:]:
-            hits = hits.unionByName(other)
-        hits = hits.groupBy("id").agg(
-            F.max("n_words").alias("n_words"),
-            F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        )
-    places = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
-    n_hit = F.size(F.array_distinct(places)) if parts > 1 else F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
-    return hits.select(F.col("id").alias(id_col), "n_words", n_hit.cast("bigint").alias("n_hit"), "spans", "items")
+    rows = rows.withColumns({"spans": F.array().cast(_SPANS_DDL), "items": F.array().cast("array<string>")})
+    automata = _automata(benchmark, window, automaton_bytes)
+    parts = sorted(r.part for r in automata.select("part").collect())
+    for at in range(0, len(parts) or 1, AUTOMATA_AT_ONCE):
+        if at:  # texts and what was found so far are kept for the next round
+            rows = stored(rows, "benchmark-hits")
+        some = automata.where(F.col("part").isin(parts[at : at + AUTOMATA_AT_ONCE]))
+        rows = _scanned(rows, [bytes(r.automaton) for r in some.collect()], at + AUTOMATA_AT_ONCE < len(parts))
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return rows.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "spans", "items")
 
 
 def is_contaminated(coverage_percent: int = 5):
@@ -203,14 +229,18 @@ def is_contaminated(coverage_percent: int = 5):
     return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= coverage_percent * F.col("n_words"))
 
 
-@F.udf(StringType())
-def cut_spans(text, spans):
-    """``text`` without the words in ``spans`` and what stands between them."""
-    if not text or not spans:
-        return text
-    words = [m.span() for m in _WORD.finditer(text)]
-    out, at = [], 0
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        out.append(text[at : max(at, words[start][0])])
-        at = max(at, words[end - 1][1])
-    return "".join([*out, text[at:]])
+@F.pandas_udf(StringType())
+def cut_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """Texts without the words in their ``spans`` and what stands between them; null texts stay null."""
+
+    def cut(text: str | None, found) -> str | None:
+        if not text or found is None or not len(found):
+            return text
+        words = [m.span() for m in _WORD.finditer(text)]
+        out, at = [], 0
+        for s in found:
+            out.append(text[at : words[s["start"]][0]])
+            at = words[s["end"] - 1][1]
+        return "".join([*out, text[at:]])
+
+    return pd.Series([cut(text, found) for text, found in zip(texts, spans)], dtype=object)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -154,15 +155,41 @@ def test_unlabelled_corpora_keep_their_texts(spark):
     assert set(by_id(kept)) == {1, 5, 6}
 
 
-def test_benchmark_windows_match_brute_force(spark, docs):
-    items = [("a", " ".join(f"Word{i}" for i in range(10, 30))), ("b", "one, two"), ("c", None), (None, "own line of six"), ("a", "")]
+def benchmark_hit_words(text, items, window=13):
+    """Number of words, positions of hit words and ids of found items, by comparing all windows."""
+    split = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").encode().lower())
+    own, hit, found = split(text), set(), set()
+    for name, item in items:
+        item = split(item)
+        size = min(window, len(item))
+        wanted = {tuple(item[k : k + size]) for k in range(len(item) - size + 1)} if item else set()
+        for k in range(len(own) - size + 1):
+            if tuple(own[k : k + size]) in wanted:
+                hit |= set(range(k, k + size))
+                found |= {name} - {None}
+    return len(own), sorted(hit), sorted(found)
+
+
+@pytest.mark.parametrize("automaton_bytes, at_once", [(1 << 20, 8), (40, 8), (40, 1)])
+def test_benchmark_windows_match_brute_force(spark, odd_texts, monkeypatch, automaton_bytes, at_once):
+    monkeypatch.setattr(decontamination, "AUTOMATA_AT_ONCE", at_once)
+    passage = " ".join(f"Word{i}" for i in range(10, 30))
+    items = [("a", passage), ("b", "one, two"), ("c", None), (None, "own line of six"), ("a", ""), ("d", f"start {passage.lower()} end"), ("e", "two three")]
+    texts = [(i, t) for i, t in odd_texts.items() if i != 12]
+    texts += [(9, f"{passage} and one two three"), (9, "one two"), (None, "own line of six, twice: own line of six"), (None, "clean")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").selectExpr("*", "'x' AS items", "1 AS part")
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    for size in (1 << 20, 40):  # one automaton, then several
-        found = by_id(decontamination.benchmark_hits(docs, benchmark, automaton_bytes=size))
-        assert (found[9].n_hit, found[9]["items"]) == (20, ["a"])
-        assert (found[4].n_hit, found[4]["items"], found[4].n_words) == (2, ["b"], 3)
-        assert (found[6].n_hit, found[6]["items"]) == (4, [])
-        assert (found[1].n_words, found[1].n_hit) == (0, 0)
+    hits = decontamination.benchmark_hits(docs, benchmark, automaton_bytes=automaton_bytes)
+    found = [(r.doc_id, r.n_words, [x for s in r.spans for x in range(s.start, s.end)], r["items"]) for r in hits.collect()]
+    order = lambda r: (r[0] is None, r[0] or 0, r[1])
+    assert sorted(found, key=order) == sorted(((i, *benchmark_hit_words(t, items)) for i, t in texts), key=order)
+    assert all(r.n_hit == sum(s.end - s.start for s in r.spans) for r in hits.collect())
+
+
+def test_hit_words_are_cut_from_texts(spark):
+    rows = [("One, two. Three four!", [(1, 3)]), ("a b c d", [(0, 1), (2, 4)]), ("as it is", []), (None, None)]
+    df = spark.createDataFrame(rows, "text string, spans array<struct<start: bigint, end: bigint>>")
+    assert [r[0] for r in df.select(decontamination.cut_spans("text", "spans")).collect()] == ["One,  four!", " b ", "as it is", None]
 
 
 def test_longest_rule_decides(spark):
