@@ -324,8 +324,7 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> Data
     """Per row: the id, ``n_tokens``, ``n_known`` tokens, ``base_score`` and ``score``, both log10 probabilities.
 
     Tokens are words (runs without ASCII white space, A-Z lower-cased) and one end per text; null counts as
-    empty. ``base_score`` uses the plain word frequencies. Ids should be unique and not null: the rare words
-    of repeated ids are counted together.
+    empty. ``base_score`` uses the plain word frequencies. Repeated and null ids each keep their own row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(replace(model, table=None, tail=None))
     rows = docs.select(F.col(id_col).alias("id"), F.col("text").alias("text"))
@@ -354,23 +353,23 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id") -> Data
             known, codes, offsets, _ = _opened(shared.value, batch)
             rare = np.add.reduceat(codes == known.own, offsets[:-1], dtype=np.int64)
             states = log10_likelihoods(known, codes, offsets) - rare * np.log10(known.rare_weight)
-            columns = {c: batch.column(c) for c in ("id", "n_tokens", "n_known", "base", "unshared")}
+            columns = {c: batch.column(c) for c in ("id", "row", "n_tokens", "n_known", "base", "unshared")}
             yield pa.RecordBatch.from_pydict(columns | {"states": pa.array(states)})
 
-    kept = f"id {kind}, n_tokens bigint, n_known bigint, base double, unshared array<string>"
-    coded = rows.mapInArrow(read, f"{kept}, codes binary")
+    kept = "n_tokens bigint, n_known bigint, base double, unshared array<string>"
+    coded = rows.mapInArrow(read, f"id {kind}, {kept}, codes binary").withColumn("row", F.monotonically_increasing_id())
     if model.tail is not None:
-        coded = stored(coded.withColumn("row", F.monotonically_increasing_id()), "coded-texts")
-    read_once = stored(_with_emissions(coded, model).mapInArrow(weigh, f"{kept}, states double"), "scored-texts")
-    joined = read_once.select("id", F.explode("unshared").alias("word")).join(model.table, "word")
+        coded = stored(coded, "coded-texts")
+    read_once = stored(_with_emissions(coded, model).mapInArrow(weigh, f"id {kind}, row bigint, {kept}, states double"), "scored-texts")
+    joined = read_once.select("row", F.explode("unshared").alias("word")).join(model.table, "word")
     weight = F.log10(F.col("c") + 1)
-    joined = joined.groupBy("id").agg(
+    joined = joined.groupBy("row").agg(
         F.sum(weight).alias("more"),
         F.sum(F.when(F.col("c") < STATE_COUNT, weight)).alias("more_rare"),  # the states' emissions cover the others
         F.count(F.lit(1)).alias("more_known"),
     )
     more, more_rare = F.coalesce("more", F.lit(0.0)), F.coalesce("more_rare", F.lit(0.0))
-    return read_once.join(joined, "id", "left").select(
+    return read_once.join(joined, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

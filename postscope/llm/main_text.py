@@ -24,7 +24,8 @@ from postscope.llm.page_layouts import MAIN, training_page
 #: Comments, elements without readable text, declarations, then tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>",
+    # A quoted value may hold a ">"; a quote that is never closed may not.
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -148,7 +149,30 @@ class Page:
         return np.hstack([kinds, above[up], np.stack(numbers, 1)]).astype(np.float32)
 
     def kept(self, margins: np.ndarray) -> str:
-        """The text of the elements with the highest total rating, none kept without its parent."""
+        """The text of the elements with the highest total rating, none kept without its parent.
+
+        Where that leaves nothing, the best-rated parts of what the page itself calls its article are kept, or
+        else text that stands in no element.
+        """
+        inside = np.array([tag in ("article", "main") for tag in self.tags])
+        for i in range(1, len(inside)):
+            inside[i] |= inside[self.parents[i]]
+        # By definition a menu, and the page's own footer rather than an article's.
+        never = [tag == "nav" or (tag == "footer" and not within) for tag, within in zip(self.tags, inside)]
+        margins = np.where(never, -6.0, margins)
+        found = self._best(margins)
+        if not found:
+            rated = inside & (np.array(self.own) > 0)
+            if rated.any():
+                above = set()
+                for i in np.flatnonzero(rated & (margins >= margins[rated].max() - 1)).tolist():
+                    while i > 0:
+                        above.add(i)
+                        i = self.parents[i]
+                found = self._best(np.where([i in above for i in range(len(inside))], 1.0, -6.0))
+        return found or " ".join(text for element, text in self.texts if not element)
+
+    def _best(self, margins: np.ndarray) -> str:
         n = len(self.tags)
         gain = (np.clip(margins, -6, 6) * (1 + np.sqrt(self.own))).tolist()
         gain[0] = 0.0
@@ -178,7 +202,8 @@ def fit(pages: DataFrame, sample_pages: int = 200, training_pages: int = 300, id
 
 
 def extract(pages: DataFrame, trees: Trees, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
-    """Per row: the id and the main ``text``; empty if there is none or the page is null or empty.
+    """Per row: the id and the main ``text``; empty if there is none or the page is null or empty. An empty table
+    gives no rows, and repeated rows each keep theirs.
 
     Character references are decoded, white space inside a block becomes one space, and blocks follow each
     other in page order with one space between them. Nothing else of the main text is changed or cut.

@@ -178,8 +178,10 @@ def similar_groups(docs: DataFrame, words: int, describe: Describe, matcher: Mat
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "mark", "keys"])
 
     every = stored(rows.mapInArrow(summarise, f"id {kind}, n bigint, mark binary, keys array<bigint>"), "set-keys")
-    heads = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("id").alias("head"))
-    own = every.join(heads, "mark").where("id = head").select("id", "n", F.posexplode("keys").alias("order", "key"))
+    heads = every.where("mark IS NOT NULL").groupBy("mark").agg(F.min("id").alias("head"), F.count(F.lit(1)).alias("copies"))
+    heads = stored(heads, "set-heads")
+    own = every.join(heads.select(F.col("head").alias("id"), "mark"), ["id", "mark"], "left_semi")
+    own = own.select("id", "n", F.posexplode("keys").alias("order", "key"))
     company = own.groupBy("key", "order").agg(F.count(F.lit(1)).alias("company"), F.bit_xor(F.xxhash64("id")).alias("members"))
     # Several keys often hold the same sets; the first is enough.
     company = company.where("company > 1").groupBy("members", "company").agg(F.min_by("key", "order").alias("key"))
@@ -204,9 +206,7 @@ def similar_groups(docs: DataFrame, words: int, describe: Describe, matcher: Mat
     joined = components(_compare(_hub_blocks(meetings), sets, matcher))
     more = _compare(_mixed_blocks(meetings, company, joined), sets, matcher)
     joined = components(more.unionByName(joined.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-    return (
-        every.select("id", "n", "mark")
-        .join(heads, "mark", "left")
-        .join(joined.select(F.col("id").alias("head"), "component"), "head", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "head", "id").alias("component_id"))
-    )
+    labels = heads.join(joined.select(F.col("id").alias("head"), "component"), "head", "left")
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = salted_join(every.drop("keys"), labels, "mark", hot_keys(heads, "mark", "copies", parts), "id", "left")
+    return found.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "head", "id").alias("component_id"))

@@ -294,3 +294,46 @@ def test_empty_tables_give_empty_results(no_docs, spark, tokenizer):
     assert decontamination.benchmark_hits(no_docs, benchmark).count() == 0
     assert packing.pack(no_docs, length_col="n").count() == 0
     assert language_model.score(no_docs, language_model.fit(no_docs)).count() == 0
+
+
+def test_main_text_of_hand_written_pages(spark):
+    # Pages made up by hand, with markup that the training layouts don't have.
+    filler = "A sentence of the story, long enough to read. " * 6
+    pages = {
+        1: ("Just some words, no markup &amp; no tags.", "Just some words, no markup & no tags."),
+        2: (f'<html><body><article><p>{filler}<a title="a > b" href="/x">link</a> end.</p></article></body></html>', f"{filler}link end."),
+        3: (f'<body><nav><a href="/">Home</a></nav><article><section class="widget-intro"><p>{filler}</p></section></article></body>', filler.strip()),
+        4: (f"<body><div id=a><p title='it's odd'>{filler}</p></div><footer>Legal</footer></body>", filler.strip()),
+        5: ("<body><nav><a href='/'>Home</a></nav></body>", ""),
+        6: (None, ""),
+    }
+    rows = spark.createDataFrame([(i, html) for i, (html, _) in pages.items()] * 2, "page_id int, html string")
+    trees = main_text.fit(rows)
+    found = main_text.extract(rows, trees).collect()
+    assert len(found) == 12 and {r.page_id: r.text for r in found} == {i: text for i, (_, text) in pages.items()}
+    assert main_text.extract(rows.where("page_id < 0"), trees).count() == 0
+
+
+def test_repeated_and_null_ids_are_scored_alone(spark):
+    texts = [(1, "a b c d"), (1, "a a b new words here"), (None, "a b"), (None, None), (2, "c d e f g")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    counts = Counter(w for _, t in texts for w in [*words(t), None])
+    rows = language_model.score(docs, language_model.fit(docs, states=2, rounds=1)).collect()
+    wanted = sorted((i or 0, len(words(t)) + 1, sum(math.log10((counts[w] + 1) / (sum(counts.values()) + len(counts) + 1)) for w in [*words(t), None])) for i, t in texts)
+    found = sorted((r.doc_id or 0, r.n_known, r.base_score) for r in rows)
+    assert [f[:2] for f in found] == [w[:2] for w in wanted] and [f[2] for f in found] == pytest.approx([w[2] for w in wanted])
+
+
+def test_pipeline_stages_keep_columns_and_clean_rows(spark):
+    line = "A line that stands in several documents."
+    prose = " ".join(f"word{i}" for i in range(40))
+    texts = [(1, f"{line}\nfirst"), (2, f"{line}\nsecond"), (3, f"{line}\nthird"), (4, prose), (4, prose), (5, prose), (6, None), (None, "no id")]
+    docs = spark.createDataFrame([(i, t, 1, 2) for i, t in texts], "doc_id bigint, text string, n_chars int, n_dropped int")
+    lines = corpus_pipeline.drop_shared_lines(spark, docs, "")
+    assert lines.columns == docs.columns
+    left = {r.doc_id: (r.text, r.n_dropped) for r in lines.collect()}
+    # The line of 4 and 4 stays in 5, so nothing is left of them.
+    assert left == {1: ("first", 2), 2: ("second", 2), 3: (texts[2][1], 2), 5: (prose, 2), 6: ("", 2), None: ("no id", 2)}
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert once.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in once.collect()) == [0, 1, 2, 3, 4, 6]
