@@ -7,7 +7,8 @@
 5. Packing: the remaining documents are placed in training sequences.
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last keep the columns of
-``documents``. Null and empty texts have no language and leave in the first stage.
+``documents``. Null and empty texts have no language and leave in the first stage. Of rows repeated with the
+same id and text, one stays.
 """
 
 from __future__ import annotations
@@ -35,14 +36,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    carry = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    kept = line_dedup.dedup_lines(docs, carry=carry).where("n_dropped = 0 OR text RLIKE '[^ \\t\\n\\r]'")
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    kept = line_dedup.dedup_lines(rows, carry=["row"]).where("n_dropped = 0 OR text RLIKE '[^ \\t\\n\\r]'")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    groups = shingle_join.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    groups = stored(shingle_join.near_duplicates(docs), "near-duplicate-groups")
+    repeated = groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id", F.lit(False).alias("leaves"))
+    leaving = groups.where("doc_id <> component_id").select("doc_id", F.lit(True).alias("leaves")).distinct()
+    marked = docs.join(leaving.unionByName(repeated.join(leaving, "doc_id", "left_anti")), "doc_id", "left")
+    kept = marked.where("leaves IS NULL").unionByName(marked.where("NOT leaves").dropDuplicates(["doc_id", "text"]))
+    return kept.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
