@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postscope.functions.time import epoch_to_timestamp, utc_hour, utc_month, utc_year
+from postscope.functions.time import epoch_to_timestamp, utc_date, utc_hour, utc_month, utc_year
 
 GRAINS = ("hour", "month", "year")
 
@@ -90,3 +90,24 @@ def activity_report(tweets: DataFrame) -> DataFrame:
     return summarize_counts(calendar_counts(tweets)).select(
         "grain", "stat", F.col("value").cast("long").alias("value")
     )
+
+
+def posting_sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """(user_id, started_at, ended_at, posts): an account's posts, split where ``gap_minutes`` or more pass between two.
+
+    Sessions are first formed within each day, so an account's posts are dealt over tasks by day. What is then joined
+    across midnight are at most so many sessions a day as gaps fit into it. ``posts`` has one row per post.
+    """
+    gap = gap_minutes * 60
+    at, day = F.col("created_at"), utc_date(F.col("created_at")).alias("day")
+    in_day = Window.partitionBy("user_id", "day").orderBy("created_at")
+    rows = posts.select("user_id", "created_at", day)
+    begins = F.coalesce(at - F.lag("created_at").over(in_day) >= gap, F.lit(True)).cast("int")
+    parts = rows.withColumn("begins", begins).withColumn("part", F.sum("begins").over(in_day))
+    parts = parts.groupBy("user_id", "day", "part").agg(F.min("created_at").alias("start"), F.max("created_at").alias("end"), F.count(F.lit(1)).alias("posts"))
+    in_order = Window.partitionBy("user_id").orderBy("start")
+    begins = F.coalesce(F.col("start") - F.lag("end").over(in_order) >= gap, F.lit(True)).cast("int")
+    sessions = parts.withColumn("begins", begins).withColumn("session", F.sum("begins").over(in_order)).groupBy("user_id", "session")
+    return sessions.agg(
+        epoch_to_timestamp(F.min("start")).alias("started_at"), epoch_to_timestamp(F.max("end")).alias("ended_at"), F.sum("posts").alias("posts")
+    ).drop("session")

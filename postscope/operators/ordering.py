@@ -84,3 +84,27 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+def with_latest(events: DataFrame, history: DataFrame, key: str, at: str, tie: str, value: str, before: bool = False) -> DataFrame:
+    """``events`` plus ``value`` of the latest row of ``history`` with their ``key``, by ``at`` and then ``tie``.
+
+    The latest row is not after the event, or with ``before`` strictly earlier; without one, or without a key,
+    the value is NULL. Both tables are sorted as one by key and time, so a key with a large share of all rows spreads over
+    many partitions. What such a key's partitions hand on to the next is one row each.
+    """
+    row = F.struct(*events.columns)
+    first, second = ("event", "known") if before else ("known", "event")  # which side comes first at the same time
+    sides = {first: F.lit(0), second: F.lit(1)}
+    known = history.where(F.col(key).isNotNull()).select(key, at, sides["known"].alias("side"), F.col(tie).alias("tie"), F.struct(value).alias("known"))
+    asked = events.select(key, at, sides["event"].alias("side"), row.alias("event"))
+    both = known.unionByName(asked, allowMissingColumns=True)
+    table = _tagged_sorted_table(both, [F.col(key), F.col(at), F.col("side"), F.col("tie")], "as-of")
+    pieces = table.groupBy(PART, key).agg(F.max_by("known", F.when(F.col("known").isNotNull(), F.col(INDEX))).alias("end"))
+    earlier = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    handed = pieces.withColumn("handed", F.last("end", ignorenulls=True).over(earlier)).where("handed IS NOT NULL").select(PART, key, "handed")
+    so_far = Window.partitionBy(PART, key).orderBy(INDEX).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = table.withColumn("latest", F.last("known", ignorenulls=True).over(so_far)).where("event IS NOT NULL")
+    # At most one key of a partition began in an earlier one.
+    joined = latest.join(F.broadcast(handed), [PART, key], "left")
+    return joined.select("event.*", F.coalesce("latest", "handed")[value].alias(value))

@@ -7,6 +7,7 @@ Every job takes ``(spark, base)`` where ``base`` is the folder holding ``tweets.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from postscope.functions.text import strip_filler_words as strip_fillers
 from postscope.functions.time import utc_year
-from postscope.operators import activity, interactions, networks, prepare, sentiment, stats, words
+from postscope.operators import activity, audience, bursts, interactions, messages, networks, prepare, search, sentiment, stats, words
 from postscope.operators.ordering import with_positions
 from postscope.operators.topics import fit_nmf
 from postscope.session import pin_utc, scratch_path, state_path
@@ -295,6 +296,51 @@ def top_retweeted(spark: SparkSession, base: str) -> DataFrame:
     return with_positions(tweets, order).select("position", "id", "screen_name", "text", "retweet_count")
 
 
+# --- messages and their audience --------------------------------------------------------
+
+#: What the posts are searched for unless the caller asks for something else.
+SEARCHES = ("proud support", "dangerous crisis", "great win")
+
+
+def _current(spark: SparkSession, base: str) -> DataFrame:
+    return prepare.current_posts(_tweets(spark, base))
+
+
+def repost_sources(spark: SparkSession, base: str) -> DataFrame:
+    return messages.repost_sources(_current(spark, base))
+
+
+def handle_at_post(spark: SparkSession, base: str) -> DataFrame:
+    return messages.handles_at_post(_current(spark, base))
+
+
+def talking_points(spark: SparkSession, base: str) -> DataFrame:
+    return messages.talking_points(_current(spark, base), _stopwords(spark, base))
+
+
+def word_bursts(spark: SparkSession, base: str) -> DataFrame:
+    return bursts.word_bursts(_current(spark, base), _stopwords(spark, base))
+
+
+def posting_sessions(spark: SparkSession, base: str, gap_minutes: int = 30) -> DataFrame:
+    return activity.posting_sessions(_current(spark, base), gap_minutes)
+
+
+def audience_sketches(spark: SparkSession, base: str, first_month: dt.date | None = None, last_month: dt.date | None = None) -> DataFrame:
+    """Accounts by how many others mentioned them in a span of months; sketches are stored once per input."""
+    key = f"{fingerprint(spark, table_path(base, 'tweets'))}-f{STORED_FORMAT}"
+    stored = stored_once(spark, "audience_sketches", key, lambda: audience.mention_sketches(_tweets(spark, base)))
+    return audience.mentioners(stored, first_month, last_month)
+
+
+def post_search(spark: SparkSession, base: str, queries: Sequence[str] = SEARCHES) -> DataFrame:
+    """The best posts for each query, from an index that is stored once per input."""
+    key = f"{fingerprint(spark, table_path(base, 'tweets'))}-f{STORED_FORMAT}"
+    postings = stored_once(spark, "post_index", key, lambda: search.term_postings(_current(spark, base)))
+    sizes = stored_once(spark, "post_index_sizes", key, lambda: search.index_sizes(postings))
+    return search.search(search.PostIndex(postings, sizes), queries)
+
+
 # --- activity and statistics ------------------------------------------------------------
 
 
