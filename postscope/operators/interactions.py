@@ -8,11 +8,11 @@ the smallest (post id, position), and an author's handle from its post with the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postscope.functions.text import public_handle, reply_handles, retweet_handle
-from postscope.functions.time import utc_year
+from postscope.functions.time import utc_date, utc_year
 from postscope.operators.prepare import filter_null_sentinel
 
 # Handles must be seen more than this many times to enter the public, reply and retweet tables.
@@ -282,3 +282,17 @@ def hashtag_counts_by_year(tweets: DataFrame) -> DataFrame:
     """Uses per UTC year and exact hashtag text; summed over years they equal ``hashtag_counts``."""
     tags = tweets.select("created_at", F.explode("entities.hashtags").alias("hashtag"))
     return tags.groupBy(utc_year(F.col("created_at")).alias("year"), "hashtag").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def hashtag_uses_by_day(tweets: DataFrame) -> DataFrame:
+    """(day, hashtag, uses) over all rows, by UTC day."""
+    used = tweets.select(utc_date(F.col("created_at")).alias("day"), F.explode("entities.hashtags").alias("hashtag"))
+    return used.where("hashtag IS NOT NULL").groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("uses"))
+
+
+def trending_hashtags(uses: DataFrame, days: int = 7, best: int = 10) -> DataFrame:
+    """(day, rank, hashtag, uses): the ``best`` hashtags of the ``days`` up to each day, ties in code-point order."""
+    counted = uses.withColumn("day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
+    counted = counted.groupBy("day", "hashtag").agg(F.sum("uses").alias("uses"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("uses").desc(), "hashtag")).cast("int")
+    return counted.withColumn("rank", rank).where(F.col("rank") <= best).select("day", "rank", "hashtag", "uses")

@@ -64,3 +64,40 @@ def test_counts_and_ingest_survive_restarts(spark, tables_dir):
     assert diff(spark_rows(profile), spark_rows(interactions.user_profile(posts))) == ""
     assert diff(spark_rows(mentions), spark_rows(interactions.mention_counts(posts))) == ""
     assert diff(spark_rows(scores), spark_rows(sentiment.sentiment_polarity(posts, lexicon))) == ""
+
+
+def test_trending_hashtags_count_late_posts_once(spark):
+    # Made-up posts: a tag trends for a week, and a late file corrects days that were already ranked.
+    folder, out = tempfile.mkdtemp(prefix="stream-"), os.path.join(tempfile.mkdtemp(prefix="stream-"), "ranking")
+    files = [
+        [(0, ["a", "b", "b"]), (1, ["a", None]), (9, ["c"])],
+        [(3, ["a"]), (3, None)],
+        [(0, ["b", "b"]), (2, [f"t{i:02}" for i in range(12)])],
+    ]
+    uses = []
+    for number, rows in enumerate(files):
+        path = os.path.join(folder, f"tweets-{number}.parquet")
+        posts = spark.createDataFrame([(day * 86400 + 5, tags) for day, tags in rows], "created_at long, tags array<string>")
+        posts.selectExpr("created_at", "named_struct('hashtags', tags) AS entities").coalesce(1).write.parquet(path)
+        uses += [(day, tag) for day, tags in rows for tag in tags or [] if tag]
+        ranked = streams.rank_hashtags(spark, folder, out)
+        wanted = []
+        for day in range(16):
+            seen = [tag for on, tag in uses if on <= day < on + 7]
+            best = sorted({(-seen.count(tag), tag) for tag in seen})[:10]
+            wanted += [(day, rank, tag, -n) for rank, (n, tag) in enumerate(best, 1)]
+        found = ranked.select(F.datediff("day", F.lit("1970-01-01").cast("date")), "rank", "hashtag", "uses")
+        assert sorted(map(tuple, found.collect())) == wanted
+    assert sorted(map(tuple, streams.rank_hashtags(spark, folder, out).collect())) == sorted(map(tuple, ranked.collect()))
+
+
+def test_readers_find_a_complete_version(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="stream-"), "result")
+    assert streams.current_version(spark, out) is None
+    versions = streams._Versions(out)
+    for batch in range(4):
+        versions.write(spark.createDataFrame([(batch,)], "n int"), batch)
+    os.makedirs(os.path.join(out, "after-9-unfinished"))
+    assert streams.current_version(spark, out).first().n == 3
+    assert streams.current_version(spark, out, before=3).first().n == 2
+    assert len(os.listdir(out)) == 3
