@@ -37,7 +37,7 @@ from postscope.sources.tables import (
 _LOG = logging.getLogger("postscope")
 
 # Part of the key of every stored derived table; raise it when what a stored table holds changes.
-STORED_FORMAT = "2"
+STORED_FORMAT = "3"
 
 TWEET_NUMERIC_COLUMNS = ("id", "favorite_count", "retweet_count", "text_start", "text_stop")
 PROFILE_COUNT_COLUMNS = ("tweet_count", "retweet_count", "public_count", "mention_count", "replies_received")
@@ -482,6 +482,8 @@ TOPICS = 9
 TOPIC_TERMS = 15
 #: Outer bound; the fit ends earlier, when its loss has settled.
 TOPIC_ROUNDS = 200
+#: Updates of each factor in a round.
+TOPIC_REPEATS = 8
 
 
 def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int = TOPIC_ROUNDS, seed: int = 0):
@@ -500,7 +502,7 @@ def topic_model(spark: SparkSession, base: str, k: int = TOPICS, max_iter: int =
         entries = words.post_terms(_tweets(spark, base), _stopwords(spark, base))
         # One document per post id; the words of a post fetched twice count twice.
         X = entries.groupBy(F.col("id").alias("doc"), "term").agg(F.sum("cnt").alias("value"))
-        model = fit_nmf(X, k=k, max_iter=max_iter, seed=seed)
+        model = fit_nmf(X, k=k, max_iter=max_iter, seed=seed, repeats=TOPIC_REPEATS)
         write_table(model.W, f"{root}/W")
         write_table(model.H, f"{root}/H")
         write_table(spark.createDataFrame([(len(model.losses),)], "rounds int"), done)

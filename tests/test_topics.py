@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from postscope.operators.topics import fit_nmf
@@ -36,16 +37,19 @@ def test_planted_topics_are_recovered(spark):
     assert all(b <= a + 1e-6 for a, b in zip(model.losses, model.losses[1:]))
 
 
-def test_updates_agree_with_numpy(spark):
+@pytest.mark.parametrize("repeats", [1, 3])
+def test_updates_agree_with_numpy(spark, repeats):
     rng = np.random.default_rng(0)
     dense = rng.integers(0, 3, size=(15, 12)).astype(float)
     k = 3
     start = fit_nmf(_matrix(spark, dense), k=k, max_iter=0)
     W, H = _factors(start, 15, 12, k)
-    model = fit_nmf(_matrix(spark, dense), k=k, max_iter=5, tol=0.0)
+    model = fit_nmf(_matrix(spark, dense), k=k, max_iter=5, tol=0.0, repeats=repeats)
     for _ in range(5):
-        H = H * (W.T @ dense) / (W.T @ W @ H + 1e-10)
-        W = W * (dense @ H.T) / (W @ (H @ H.T) + 1e-10)
+        for _ in range(repeats):
+            H = H * (W.T @ dense) / (W.T @ W @ H + 1e-10)
+        for _ in range(repeats):
+            W = W * (dense @ H.T) / (W @ (H @ H.T) + 1e-10)
     W2, H2 = _factors(model, 15, 12, k)
     # Documents or terms without entries have no rows; compare where both are defined.
     docs = dense.sum(axis=1) > 0
@@ -53,7 +57,7 @@ def test_updates_agree_with_numpy(spark):
     assert np.allclose(W2[docs], W[docs], rtol=1e-6, atol=1e-9)
     assert np.allclose(H2[:, terms], H[:, terms], rtol=1e-6, atol=1e-9)
     loss = np.linalg.norm(dense - W @ H) ** 2
-    assert model.losses[-1] == __import__("pytest").approx(loss, rel=1e-6)
+    assert model.losses[-1] == pytest.approx(loss, rel=1e-6)
 
 
 def test_topic_jobs_shapes(spark, tables_dir):
