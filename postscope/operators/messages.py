@@ -8,11 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postscope.functions.text import filtered_tokens
 from postscope.functions.time import utc_date
 from postscope.operators.ordering import with_latest
-from postscope.operators.prepare import visible_text
-from postscope.operators.words import stopword_list
+from postscope.operators.words import with_kept_tokens
 
 REPOST = "RT @"
 CUT = "…"
@@ -80,7 +78,8 @@ def talking_points(posts: DataFrame, stopwords: DataFrame, words: int = PHRASE_W
     A phrase is ``words`` tokens in a row once stop words are gone. Reposts are left out, as they repeat others.
     """
     own = posts.where(~F.coalesce(F.col("text").startswith(REPOST), F.lit(False)))
-    tokens = own.select("user_id", F.date_trunc("week", utc_date(F.col("created_at"))).cast("date").alias("week_start"), filtered_tokens(visible_text(own), stopword_list(stopwords)).alias("tokens"))
+    week = F.date_trunc("week", utc_date(F.col("created_at"))).cast("date")
+    tokens = with_kept_tokens(own, stopwords).select("user_id", week.alias("week_start"), "tokens")
     starts = F.sequence(F.lit(1), F.size("tokens") - (words - 1))
     phrases = F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice("tokens", i, words), " ")))
     used = tokens.where(F.size("tokens") >= words).select("week_start", "user_id", F.explode(phrases).alias("phrase"))

@@ -33,22 +33,27 @@ DECIMALS = 6
 
 
 class Lexicon(NamedTuple):
-    """The averaged lexicon as expression literals: word -> polarity and word -> intensity."""
+    """The averaged lexicon as maps: word -> polarity and word -> intensity.
+
+    The words are literals too, or None where the maps are columns that hold each text's own words.
+    """
 
     polarity: Column
     intensity: Column
-    polarity_words: tuple[str, ...]
-    intensity_words: tuple[str, ...]
+    polarity_words: tuple[str, ...] | None
+    intensity_words: tuple[str, ...] | None
 
 
-def lexicon_maps(lexicon: DataFrame) -> Lexicon:
-    """The lexicon averaged per word, gathered after checking it is dictionary-sized."""
-    words = lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(
-        F.avg("polarity").alias("polarity"), F.avg("intensity").alias("intensity")
-    )
-    rows = words.limit(MAX_INLINE_LEXICON + 1).collect()
+def _averaged(lexicon: DataFrame) -> DataFrame:
+    words = lexicon.where(F.col("word").isNotNull()).groupBy("word")
+    return words.agg(F.avg("polarity").alias("polarity"), F.avg("intensity").alias("intensity"))
+
+
+def lexicon_maps(lexicon: DataFrame) -> Lexicon | None:
+    """The lexicon averaged per word, or None if it has more words than expressions can hold."""
+    rows = _averaged(lexicon).limit(MAX_INLINE_LEXICON + 1).collect()
     if len(rows) > MAX_INLINE_LEXICON:
-        raise ValueError(f"lexicon larger than {MAX_INLINE_LEXICON} words")
+        return None
     pol = sorted((r["word"], float(r["polarity"])) for r in rows if r["polarity"] is not None)
     inten = sorted((r["word"], float(r["intensity"])) for r in rows if r["intensity"] is not None)
     return Lexicon(_map_literal(pol), _map_literal(inten), tuple(w for w, _ in pol), tuple(w for w, _ in inten))
@@ -62,8 +67,10 @@ def _map_literal(pairs) -> Column:
     )
 
 
-def _lookup(m: Column, words: tuple[str, ...], key: Column) -> Column:
+def _lookup(m: Column, words: tuple[str, ...] | None, key: Column) -> Column:
     """``m[key]``, probing a hash set (INSET) first so only hits pay for the map scan."""
+    if words is None:
+        return F.try_element_at(m, key)
     if not words:
         return F.lit(None).cast("double")
     return F.when(key.isin(*words), F.try_element_at(m, key))
@@ -77,7 +84,7 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     not a lexicon word costs one hash-set probe; only hits look up values and check negations.
     """
     tokens = sentiment_tokens(text)
-    if not lexicon.polarity_words:
+    if lexicon.polarity_words == ():
         return F.when(text.isNull() | text.isNotNull(), F.lit(0.0))
     start = F.struct(
         F.lit(None).cast("string").alias("p1"),
@@ -96,7 +103,8 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
         return F.when(negated, clamped * NEGATED_FACTOR).otherwise(clamped)
 
     def step(acc: Column, token: Column) -> Column:
-        hit = token.isin(*lexicon.polarity_words)
+        known = lexicon.polarity_words
+        hit = F.try_element_at(lexicon.polarity, token).isNotNull() if known is None else token.isin(*known)
         total = acc.getField("total")
         hits = acc.getField("hits")
         return F.struct(
@@ -113,19 +121,30 @@ def sentiment_score(text: Column, lexicon: Lexicon) -> Column:
     return F.coalesce(F.aggregate(tokens, start, step, finish), F.lit(0.0))
 
 
-def with_sentiment(df: DataFrame, text: Column, lexicon: Lexicon, name: str = "sentiment") -> DataFrame:
-    """``df`` plus the ``sentiment_score`` of ``text``."""
-    return df.withColumn(name, sentiment_score(text, lexicon))
+def with_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "just_text", name: str = "sentiment") -> DataFrame:
+    """``df`` plus the ``sentiment_score`` of its text.
+
+    Large lexicons are joined to the words of the distinct texts, which gives each text a small lexicon of its own.
+    """
+    maps = lexicon_maps(lexicon)
+    if maps is not None:
+        return df.withColumn(name, sentiment_score(F.col(text_col), maps))
+    used = df.select(text_col).distinct().select(text_col, F.explode(F.array_distinct(sentiment_tokens(F.col(text_col)))).alias("word"))
+    own = lambda c: F.map_from_entries(F.collect_list(F.when(F.col(c).isNotNull(), F.struct("word", c)))).alias(f"_{c}")
+    found = used.join(_averaged(lexicon), "word").groupBy(text_col).agg(own("polarity"), own("intensity"))
+    joined = df.join(found, text_col, "left")
+    score = sentiment_score(F.col(text_col), Lexicon(F.col("_polarity"), F.col("_intensity"), None, None))
+    return joined.select(*df.columns, score.alias(name))
 
 
 def scored_core(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The working post table with a ``sentiment`` column."""
-    return with_sentiment(tweet_core(tweets), F.col("just_text"), lexicon_maps(lexicon))
+    return with_sentiment(tweet_core(tweets), lexicon)
 
 
 def sentiment_polarity(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     rows = tweets.select("id", visible_text(tweets).alias("just_text"))
-    return with_sentiment(rows, F.col("just_text"), lexicon_maps(lexicon)).select("id", "sentiment")
+    return with_sentiment(rows, lexicon).select("id", "sentiment")
 
 
 def ranked_by_sentiment(scored: DataFrame, positive: bool) -> DataFrame:

@@ -141,6 +141,8 @@ def score_arriving_posts(spark, folder, lexicon: DataFrame, out=None, checkpoint
     """Append (id, sentiment) of arriving posts; the lexicon is fixed for the run."""
     out, checkpoint = _locations(spark, "sentiment_polarity_stream", folder, pattern, out, checkpoint)
     words = lexicon_maps(lexicon)
+    if words is None:
+        raise ValueError("the lexicon is too large for a stream; score stored posts with sentiment.with_sentiment")
     posts = read_tweet_stream(spark, folder, pattern)
     scored = posts.select("id", sentiment_score(visible_text(posts), words).alias("sentiment"))
     _append(scored, out, checkpoint, "sentiment_polarity_stream")
