@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postscope.sources.tables import stored
+from postscope.sources.tables import Steps
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -13,13 +13,14 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. Each step points the larger neighbours, then the smaller
     ones, of every node at its smallest neighbour, until nothing changes. Steps are written to the shared
-    checkpoint folder. Nodes of many links are split by adaptive skew joins, since each join has one row
+    checkpoint folder, and only the last one is kept. Nodes of many links are split by adaptive skew joins, since each join has one row
     per node on its other side.
     """
     kind = links.schema["a"].dataType
+    steps = Steps(links.sparkSession, "components")
 
     def step(edges: DataFrame) -> tuple[DataFrame, tuple]:
-        table = stored(edges.where("a <> b").distinct(), "components")
+        table = steps.store(edges.where("a <> b").distinct())
         state = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         return table, tuple(state)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postscope.functions.time import epoch_to_timestamp
+from postscope.operators.communities import communities
 from postscope.operators.graph import components
-from postscope.sources.tables import stored
+from postscope.sources.tables import Steps, stored
 
 #: Share of an account's influence that it passes on to the accounts it mentions.
 DAMPING = 0.85
@@ -34,10 +35,15 @@ def reply_threads(tweets: DataFrame) -> DataFrame:
     return threads.where("posts > 1").drop("component")
 
 
+def _mention_counts(tweets: DataFrame) -> DataFrame:
+    """(user_id, mentioned, n): how often an account mentions each other account."""
+    mentions = tweets.select("user_id", F.explode("entities.user_mentions.id").alias("mentioned"))
+    return mentions.where("mentioned <> user_id").groupBy("user_id", "mentioned").agg(F.count(F.lit(1)).alias("n"))
+
+
 def _mention_shares(tweets: DataFrame) -> DataFrame:
     """(user_id, mentioned, share): how an account's mentions of others are divided, times the damping."""
-    mentions = tweets.select("user_id", F.explode("entities.user_mentions.id").alias("mentioned"))
-    counts = mentions.where("mentioned <> user_id").groupBy("user_id", "mentioned").agg(F.count(F.lit(1)).alias("n"))
+    counts = _mention_counts(tweets)
     totals = counts.groupBy("user_id").agg(F.sum("n").alias("total"))
     return counts.join(totals, "user_id").select("user_id", "mentioned", (F.col("n") / F.col("total") * DAMPING).alias("share"))
 
@@ -57,6 +63,7 @@ def account_influence(tweets: DataFrame) -> DataFrame:
 
     start = accounts.select("user_id", F.lit(1.0).alias("weight"), F.lit(0.0).alias("growth"))
     weights, growth = start.withColumn("growth", F.lit(1.0)), 1.0
+    steps = Steps(tweets.sparkSession, "influence")
     while growth > TOLERANCE:
         for _ in range(ROUNDS_PER_TABLE):
             passed = weights.join(shares, "user_id").select(
@@ -65,6 +72,20 @@ def account_influence(tweets: DataFrame) -> DataFrame:
                 (F.col("growth") * F.col("share")).alias("growth"),
             )
             weights = start.unionByName(passed).groupBy("user_id").agg(F.sum("weight").alias("weight"), F.sum("growth").alias("growth"))
-        weights = stored(weights, "influence")
+        weights = steps.store(weights)
         growth, total = weights.agg(F.coalesce(F.max("growth"), F.lit(0.0)), F.sum("weight")).first()
     return accounts.join(weights, "user_id").select("user_id", "screen_name", (F.col("weight") / F.lit(total)).alias("influence"))
+
+
+def account_communities(tweets: DataFrame) -> DataFrame:
+    """(user_id, community) of every account that posts or is mentioned: who mentions each other more than others.
+
+    A community is named after its smallest ``user_id``. Two accounts are linked as often as they mention each
+    other; accounts without links are communities of their own.
+    """
+    pair = F.least("user_id", "mentioned").alias("a"), F.greatest("user_id", "mentioned").alias("b")
+    found = communities(_mention_counts(tweets).groupBy(*pair).agg(F.sum("n").alias("weight")))
+    mentioned = tweets.select(F.explode("entities.user_mentions.id").alias("user_id"))
+    accounts = tweets.select("user_id").unionByName(mentioned).where("user_id IS NOT NULL").distinct()
+    named = accounts.join(found.withColumnRenamed("id", "user_id"), "user_id", "left")
+    return named.select("user_id", F.coalesce("community", "user_id").alias("community"))

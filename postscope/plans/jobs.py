@@ -240,6 +240,10 @@ def account_influence(spark: SparkSession, base: str) -> DataFrame:
     return networks.account_influence(_tweets(spark, base))
 
 
+def account_communities(spark: SparkSession, base: str) -> DataFrame:
+    return networks.account_communities(_tweets(spark, base))
+
+
 def _store_profile(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Compute the profile from one aggregation of the posts and write it to ``out``.
 

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from postscope.session import scratch_path
+from postscope.session import remove_scratch, scratch_path
 
 MENTION_TYPE = T.StructType(
     [
@@ -122,6 +122,31 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """The tables of an iteration, of which only the newest is kept.
+
+    A step may read the table before it, which is deleted once the step is stored.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark, self.purpose = spark, purpose
+        self.path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """``df`` written to the shared checkpoint folder and read back, in place of the table before."""
+        path = scratch_path(self.spark, self.purpose)
+        df.write.parquet(path)
+        self.clear()
+        self.path = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        """Delete the newest table."""
+        if self.path:
+            remove_scratch(self.spark, self.path)
+        self.path = None
+
+
 def fingerprint(spark: SparkSession, *paths: str) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times).
 

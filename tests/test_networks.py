@@ -1,4 +1,4 @@
-"""Reply threads and mention influence on hand-made posts (ids, accounts and handles are made up for the tests)."""
+"""Reply threads, mention influence and communities on hand-made posts (ids, accounts and handles are made up for the tests)."""
 
 from __future__ import annotations
 
@@ -65,3 +65,48 @@ def test_influence_of_stored_posts(spark, tables_dir):
     rows = [r.asDict(True) for r in jobs.scan_tweets(spark, tables_dir).select("user_id", "entities").collect()]
     found = {r.user_id: r.influence for r in jobs.account_influence(spark, tables_dir).collect()}
     assert found == pytest.approx(solved(rows), rel=1e-6)
+
+
+def modularity(weights: Counter, group: dict[int, int]) -> float:
+    """The rating of a grouping, from its definition; ``weights`` has every linked pair once."""
+    total, inner, ends = sum(weights.values()), Counter(), Counter()
+    for (a, b), w in weights.items():
+        inner[group[a]] += w * (group[a] == group[b])
+        ends[group[a]] += w
+        ends[group[b]] += w
+    return sum(inner[g] / total - (t / (2 * total)) ** 2 for g, t in ends.items())
+
+
+def pair_weights(rows) -> Counter:
+    mentions = ((r["user_id"], m["id"]) for r in rows for m in (r["entities"] or {}).get("user_mentions") or [])
+    return Counter((min(a, b), max(a, b)) for a, b in mentions if b is not None and a != b)
+
+
+def groupings(ids: list[int]):
+    """Every way to put the ids into groups."""
+    if not ids:
+        yield {}
+        return
+    for rest in groupings(ids[1:]):
+        for g in {*rest.values(), ids[0]}:
+            yield {ids[0]: g, **rest}
+
+
+def test_communities_come_near_the_best_grouping(spark):
+    rows = [mentioning(1, 2, 2, 3), mentioning(2, 3, 2), mentioning(3, 4), mentioning(4, 5, 6), mentioning(5, 6, None), mentioning(6, 7), mentioning(8, 9), mentioning(10)]
+    found = {r.user_id: r.community for r in networks.account_communities(posts(spark, *rows, rows[0])).collect()}
+    weights = pair_weights([*rows, rows[0]])
+    best = max(modularity(weights, g) for g in groupings(list(range(1, 10))))
+    assert modularity(weights, found) >= 0.7 * best
+    assert found[10] == 10 and found[8] == found[9] == 8
+    assert all(c == min(a for a, other in found.items() if other == c) for c in found.values())
+    assert networks.account_communities(posts(spark)).count() == 0
+
+
+def test_planted_communities_are_recovered(spark):
+    draw = np.random.default_rng(5)
+    group = {a: a // 20 for a in range(120)}
+    chance = lambda a, b: 0.4 if group[a] == group[b] else 0.01
+    rows = [mentioning(a, *(b for b in group if a != b and draw.random() < chance(a, b))) for a in group]
+    found = {r.user_id: r.community for r in networks.account_communities(posts(spark, *rows)).collect()}
+    assert found == {a: g * 20 for a, g in group.items()}
