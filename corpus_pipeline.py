@@ -3,7 +3,8 @@
 1. Language ID: documents without a recognisable language go.
 2. Line dedup: lines shared by many documents stay in one of them; documents with nothing left go.
 3. Near duplicates: one document of each group of near duplicates stays.
-4. Decontamination: documents that repeat benchmark passages go.
+4. Decontamination: documents that largely repeat benchmark passages go; from the others, passages of 13 or
+   more words are cut.
 5. Packing: the remaining documents are placed in training sequences.
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last keep the columns of
@@ -27,6 +28,12 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("row"), "text")
 
 
+def _with_text(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from the rows in ``row``, with the new ``text`` and its length."""
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     machines = language_id.fit(docs)
     if machines is None:  # no labelled text to learn from: every text with a letter may have a language
@@ -38,8 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
     kept = line_dedup.dedup_lines(rows, carry=["row"]).where("n_dropped = 0 OR text RLIKE '[^ \\t\\n\\r]'")
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return kept.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    return _with_text(kept, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +60,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     hits = decontamination.benchmark_hits(_whole_rows(docs), benchmark, id_col="row")
-    return hits.where(~decontamination.is_contaminated()).select("row.*")
+    # Short items may be common phrases, so only passages as long as a whole window are cut.
+    passages = F.filter("spans", lambda s: s["end"] - s["start"] >= decontamination.WINDOW)
+    kept = hits.where(~decontamination.is_contaminated()).withColumn("spans", passages)
+    text = F.when(F.size("spans") > 0, F.col("row.text"))  # only texts with passages are sent to be cut
+    kept = kept.withColumn("cut", decontamination.cut_spans(text, "spans"))
+    kept = kept.select("row", F.coalesce("cut", "row.text").alias("text"))
+    return _with_text(kept, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

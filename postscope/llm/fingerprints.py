@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 PARTS = 3
 FINGERPRINT_CELLS = 12
-#: Sizes of the tables that are subtracted, in the order in which they are tried.
+#: Sizes of the tables that every document gets, in the order in which they are tried.
 CELLS = (FINGERPRINT_CELLS, 36)
+#: Sizes that are tried next, with tables made only for the pairs of documents that need them.
+LARGER_CELLS = (144,)
 ROUNDS = 8
 
 
@@ -118,9 +120,15 @@ def tables(digests: Column, sizes: tuple[int, ...] = CELLS) -> Column:
     return F.struct(digests.alias("digests"), *(table(digests, m).alias(f"cells{m}") for m in sizes))
 
 
-def differing_digests(a: Column, b: Column, sizes: tuple[int, ...] = CELLS) -> Column:
+def differing_digests(a: Column, b: Column, sizes: tuple[int, ...] = CELLS, larger: tuple[int, ...] = LARGER_CELLS) -> Column:
     """Digests that only one of two documents' ``tables`` holds, from the smallest table that can be peeled."""
-    tries = [peel(subtract(a[f"cells{m}"], b[f"cells{m}"]), m) for m in sizes]
+
+    def retried(m: int) -> Column:
+        # A cell gives away one digest at most, so no table can tell more digests than it has cells.
+        fits = F.abs(F.size(a["digests"]) - F.size(b["digests"])) <= m
+        return F.when(fits, peel(subtract(table(a["digests"], m), table(b["digests"], m)), m))
+
+    tries = [peel(subtract(a[f"cells{m}"], b[f"cells{m}"]), m) for m in sizes] + [retried(m) for m in larger]
     only = lambda x, y, n: F.transform(
         F.array_except(x["digests"], y["digests"]), lambda d: F.struct(F.lit(n).alias("n"), d.alias("digest"))
     )

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postscope.llm import (
@@ -128,6 +129,15 @@ def test_fingerprints_recover_the_differing_lines(docs, odd_texts):
     assert found[9].fingerprint == found[11].fingerprint != found[10].fingerprint
 
 
+def test_larger_tables_tell_more_digests(spark):
+    row = spark.range(1).select(*(F.transform(F.sequence(F.lit(a), F.lit(b)), lambda i: F.xxhash64(i)).alias(n) for n, a, b in (("a", 1, 100), ("b", 31, 130))))
+    peeled = [fingerprints.peel(fingerprints.subtract(*(fingerprints.table(F.col(c), m) for c in "ab")), m) for m in (36, 144)]
+    small, large = row.select(*peeled).first()
+    digests = row.first()
+    assert small is None
+    assert sorted((n, d) for n, d in large) == sorted([(1, d) for d in set(digests.a) - set(digests.b)] + [(-1, d) for d in set(digests.b) - set(digests.a)])
+
+
 def test_languages_are_told_apart(spark):
     # Made-up sentences with typical words of each language.
     typical = {
@@ -337,3 +347,17 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark):
     once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert once.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in once.collect()) == [0, 1, 2, 3, 4, 6]
+
+
+def test_pipeline_cuts_benchmark_passages(spark, tmp_path):
+    # Made-up benchmark items: a long passage and a phrase that any text may contain.
+    passage = " ".join(f"item{i}" for i in range(15))
+    items = spark.createDataFrame([("a", passage), ("b", "word1 word2")], "item_id string, text string")
+    items.write.parquet(str(tmp_path / "benchmark.parquet"))
+    prose = " ".join(f"word{i}" for i in range(400))
+    texts = [(1, prose), (2, f"{prose} {passage}, end"), (3, f"few words {passage}"), (4, None)]
+    docs = spark.createDataFrame([(i, t, len(t or ""), "x") for i, t in texts], "doc_id bigint, text string, n_chars int, spans string")
+    left = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    cut = f"{prose} , end"
+    assert sorted(tuple(r) for r in left.collect()) == [(1, prose, len(prose), "x"), (2, cut, len(cut), "x"), (4, None, None, "x")]
