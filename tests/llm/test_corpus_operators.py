@@ -202,6 +202,12 @@ def test_hit_words_are_cut_from_texts(spark):
     assert [r[0] for r in df.select(decontamination.cut_spans("text", "spans")).collect()] == ["One,  four!", " b ", "as it is", None]
 
 
+def test_words_in_capitals_count_when_passages_are_cut(spark):
+    rows = [("THE END of iPhones, I SAY", [(0, 2), (5, 6)])]
+    df = spark.createDataFrame(rows, "text string, spans array<struct<start: bigint, end: bigint>>")
+    assert df.select(decontamination.cut_spans("text", "spans")).first()[0] == " of iPhones, I "
+
+
 def test_longest_rule_decides(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", None, "/")]
     rules = spark.createDataFrame(rules, "verdict string, host string, path string")
