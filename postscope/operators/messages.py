@@ -28,12 +28,24 @@ def _beginning(handle: Column, size: Column, text: Column) -> Column:
     return F.xxhash64(handle, size, text)
 
 
+def text_beginnings(posts: DataFrame) -> DataFrame:
+    """(start, source_id): hashes of each post's whole text and of its beginnings, with the handle.
+
+    A post has many beginnings, so these rows hold no text.
+    """
+    own = posts.select(F.col("id").alias("source_id"), "screen_name", _trimmed(F.col("text")).alias("whole"))
+    sizes = F.array(F.lit(-1), F.lit(0), *(F.lit(1 << k) for k in range(LONGEST_PREFIX.bit_length())))
+    own = own.withColumn("n", F.explode(F.filter(sizes, lambda n: n <= F.length("whole"))))
+    start = _beginning(F.col("screen_name"), F.col("n"), F.when(F.col("n") < 0, F.col("whole")).otherwise(F.left("whole", F.col("n"))))
+    return own.select(start.alias("start"), "source_id")
+
+
 def repost_sources(posts: DataFrame) -> DataFrame:
     """(id, source_id, source_user_id): the post that each repost ('RT @handle: text') repeats, or NULLs.
 
     The source is the handle's latest earlier post with this text. The text of a repost may end in '…'; the source then only
     begins with what precedes it. A cut text meets its sources by its beginning of 1, 2, 4, ... code points, the
-    longest that it fills, so few others have to be compared.
+    longest that it fills, so few others have to be compared. Only posts that share one with a repost send their text.
     """
     rest = F.substring("text", len(REPOST) + 1, 1 << 30)
     colon = F.instr(rest, ":")
@@ -49,13 +61,10 @@ def repost_sources(posts: DataFrame) -> DataFrame:
     wanted = reposts.where("message IS NOT NULL").select("message", "handle", "stem", "cut").distinct()
     wanted = wanted.withColumn("start", _beginning(F.col("handle"), size, F.when(F.col("cut"), F.left("stem", size)).otherwise(F.col("stem"))))
     own = posts.select(F.col("id").alias("source_id"), F.col("user_id").alias("source_user_id"), "created_at", "screen_name", _trimmed(F.col("text")).alias("whole"))
-    sizes = F.array(F.lit(-1), F.lit(0), *(F.lit(1 << k) for k in range(LONGEST_PREFIX.bit_length())))
-    sizes = F.filter(sizes, lambda n: n <= F.length("whole"))
-    own = own.withColumn("n", F.explode(sizes))
-    own = own.withColumn("start", _beginning(F.col("screen_name"), F.col("n"), F.when(F.col("n") < 0, F.col("whole")).otherwise(F.left("whole", F.col("n")))))
     fits = (F.col("screen_name") == F.col("handle")) & F.when(F.col("cut"), F.col("whole").startswith(F.col("stem"))).otherwise(F.col("whole") == F.col("stem"))
     source = F.struct("source_id", "source_user_id").alias("source")
-    sources = own.join(wanted, "start").where(fits).select("message", "created_at", "source_id", source)
+    near = text_beginnings(posts).join(wanted, "start").drop("start")
+    sources = own.join(near, "source_id").where(fits).select("message", "created_at", "source_id", source)
     found = with_latest(reposts.select("id", "created_at", "message"), sources, "message", "created_at", "source_id", "source", before=True)
     return found.select("id", "source.source_id", "source.source_user_id")
 

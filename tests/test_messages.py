@@ -47,6 +47,14 @@ def test_reposts_find_their_source(spark):
     }
 
 
+def test_beginnings_of_posts_are_compared_without_their_texts(spark):
+    made = posts(spark, [(1, 7, "ann", 10, "Good morning"), (2, 7, "ann", 20, None), (3, 7, "ann", 20, "")])
+    found = messages.text_beginnings(made)
+    assert found.dtypes == [("start", "bigint"), ("source_id", "bigint")]
+    # The whole text and its first 0, 1, 2, 4 and 8 letters.
+    assert sorted(r.source_id for r in found.collect()) == [1] * 6 + [3] * 2
+
+
 def test_latest_rows_are_handed_on_between_partitions(spark):
     # One key holds all rows, so it spreads over several partitions.
     history = spark.createDataFrame([("k", t, t, f"v{t}") for t in range(0, 400, 40)] + [(None, 1, 1, "no key")], "key string, at int, n int, value string")
