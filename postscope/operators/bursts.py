@@ -8,13 +8,13 @@ which the word occurs; what the days between them cost follows from the number o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from postscope.functions.text import space_tokens
 from postscope.functions.time import utc_date
@@ -23,7 +23,7 @@ from postscope.operators.prepare import visible_text
 FACTOR = 2.0
 #: Savings that differ by less are equal.
 EQUAL = 1e-9
-_RUN = StructType([StructField("first", LongType()), StructField("last", LongType()), StructField("posts", LongType()), StructField("weight", DoubleType())])
+_RUNS = pa.schema([("word", pa.string()), ("first", pa.int64()), ("last", pa.int64()), ("posts", pa.int64()), ("weight", pa.float64())])
 
 
 def _better(a: tuple[float, int], b: tuple[float, int]) -> bool:
@@ -66,12 +66,45 @@ def burst_runs(days: np.ndarray, used: np.ndarray, posts: np.ndarray, before: np
     ]
 
 
+def _runs_of_words(batches: Iterable[pa.RecordBatch], n_posts: int, n_days: int) -> Iterator[pa.RecordBatch]:
+    """The burst runs of each word, from rows (word, number, used, posts, before, total) in order of word and day.
+
+    Only the days of one word are kept from one batch to the next.
+    """
+    held: list[pa.RecordBatch] = []
+
+    def found(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        words = table["word"].combine_chunks()
+        changes = np.flatnonzero(pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)) + 1
+        columns = [table[c].to_numpy() for c in ("number", "used", "posts", "before")]
+        totals, rows = table["total"].to_numpy(), []
+        for a, b in zip([0, *changes.tolist()], [*changes.tolist(), len(words)]):
+            word = words[a].as_py()
+            rows += [{"word": word, **run} for run in burst_runs(*(c[a:b] for c in columns), totals[a] / n_posts, n_days)]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _RUNS)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        words = batch.column("word")
+        if held and held[-1].column("word")[-1] != words[0]:
+            yield from found(pa.Table.from_batches(held))
+            held = []
+        last = pc.index(words, words[-1]).as_py()  # where the last word begins, which may go on in the next batch
+        if last:
+            yield from found(pa.Table.from_batches([*held, batch.slice(0, last)]))
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from found(pa.Table.from_batches(held))
+
+
 def word_bursts(posts: DataFrame, stopwords: DataFrame) -> DataFrame:
     """(word, start_day, end_day, posts, weight): every period in which a word was used far more than usual.
 
     ``posts`` has one row per post; only days with posts count. A word needs ln(days) / ln(2) posts at least to pay
-    for a burst, so rarer ones are left out early. A word's days, of which the calendar bounds the number, are
-    gathered in one row.
+    for a burst, so rarer ones are left out early. Tasks go through the days of their words in order, one row each.
     """
     words = posts.select(utc_date(F.col("created_at")).alias("day"), F.explode(F.array_distinct(space_tokens(visible_text(posts)))).alias("word"))
     used = words.groupBy("word", "day").agg(F.count(F.lit(1)).alias("used")).join(stopwords, F.col("word") == F.col("stopword"), "left_anti")
@@ -80,20 +113,12 @@ def word_bursts(posts: DataFrame, stopwords: DataFrame) -> DataFrame:
     days = posts.groupBy(utc_date(F.col("created_at")).alias("day")).agg(F.count(F.lit(1)).alias("posts"))
     days = days.select("day", "posts", F.row_number().over(in_order).cast("bigint").alias("number"), (F.sum("posts").over(in_order) - F.col("posts")).alias("before"))
     n_days, n_posts = days.agg(F.count(F.lit(1)), F.coalesce(F.sum("posts"), F.lit(0))).first()
-    by_word = used.join(F.broadcast(days), "day").groupBy("word")
-    series = by_word.agg(F.sort_array(F.collect_list(F.struct("number", "used", "posts", "before"))).alias("series"), F.sum("used").alias("total"))
-    series = series.where(F.col("total") * math.log(FACTOR) > math.log(max(n_days, 1)))
-
-    @F.pandas_udf(ArrayType(_RUN))
-    def runs(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for many, totals in columns:
-            found = []
-            for one, total in zip(many, totals):
-                table = np.array([[d["number"], d["used"], d["posts"], d["before"]] for d in one], np.int64).T
-                found.append(burst_runs(*table, total / n_posts, n_days))
-            yield pd.Series(found, dtype=object)
-
-    found = series.select("word", F.inline(runs("series", "total")))
+    all_days = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    used = used.withColumn("total", F.sum("used").over(all_days))
+    used = used.where(F.col("total") * math.log(FACTOR) > math.log(max(n_days, 1)))
+    series = used.join(F.broadcast(days), "day").select("word", "number", "used", "posts", "before", "total")
+    series = series.sortWithinPartitions("word", "number")
+    found = series.mapInArrow(lambda batches: _runs_of_words(batches, n_posts, n_days), "word string, first bigint, last bigint, posts bigint, weight double")
     first = F.broadcast(days.select(F.col("number").alias("first"), F.col("day").alias("start_day")))
     last = F.broadcast(days.select(F.col("number").alias("last"), F.col("day").alias("end_day")))
     return found.join(first, "first").join(last, "last").select("word", "start_day", "end_day", "posts", "weight")

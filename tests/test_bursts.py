@@ -8,9 +8,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from postscope.operators.bursts import burst_runs, word_bursts
+from postscope.operators.bursts import _runs_of_words, burst_runs, word_bursts
 
 
 def cheapest(posts, used):
@@ -54,3 +55,16 @@ def test_planted_burst_is_found(spark):
     found = word_bursts(posts, stopwords).collect()
     day = lambda n: dt.datetime.fromtimestamp(start + n * 86400, dt.timezone.utc).date()
     assert [(r.word, r.start_day, r.end_day, r.posts) for r in found] == [("flood", day(14), day(20), 56)]
+
+
+def test_bursts_of_words_are_found_across_batches():
+    # Made-up days of ten posts: "a" bursts on days 3 to 6, "b" on days 8 and 9; tasks read one row per word and day.
+    days = np.arange(40)
+    rows = []
+    for word, burst in (("a", (3, 6)), ("b", (8, 9))):
+        used = np.where((days >= burst[0]) & (days <= burst[1]), 9, 1)
+        rows += [{"word": word, "number": d + 1, "used": u, "posts": 10, "before": 10 * d, "total": used.sum()} for d, u in zip(days.tolist(), used.tolist())]
+    table = pa.Table.from_pylist(rows)
+    for size in (1, 7, 40, 80):
+        found = [r for b in _runs_of_words(iter(table.to_batches(max_chunksize=size)), 400, 40) for r in b.to_pylist()]
+        assert [(r["word"], r["first"], r["last"], r["posts"]) for r in found] == [("a", 4, 7, 36), ("b", 9, 10, 18)]
