@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from postscope.operators import topics
 from postscope.operators.topics import fit_nmf
 
 
@@ -60,6 +61,19 @@ def test_updates_agree_with_numpy(spark, repeats):
     assert model.losses[-1] == pytest.approx(loss, rel=1e-6)
 
 
+def test_rounds_send_terms_of_blocks_and_no_documents(spark, monkeypatch):
+    # 300 documents of 3 terms; only X, what blocks send by term, H and at last W are written.
+    rows = [(d, (d + n) % 5, 1.0 + n) for d in range(300) for n in range(3)]
+    written = []
+    store = topics._store
+    monkeypatch.setattr(topics, "_store", lambda df, *args, **named: written.append(df.columns) or store(df, *args, **named))
+    monkeypatch.setattr(topics, "ROUNDS_KEPT", 2)
+    X = spark.createDataFrame(rows, "doc long, term long, value double")
+    model = fit_nmf(X, k=2, max_iter=3, tol=0.0)
+    assert sum("w0" in columns for columns in written) == 1
+    assert model.W.count() == 300 and model.H.count() == 5
+
+
 def test_topic_jobs_shapes(spark, tables_dir):
     from postscope.plans import jobs
 
