@@ -74,6 +74,31 @@ def test_rounds_send_terms_of_blocks_and_no_documents(spark, monkeypatch):
     assert model.W.count() == 300 and model.H.count() == 5
 
 
+def test_rounds_leave_terms_of_one_document_in_place(spark, monkeypatch):
+    # 200 made-up documents, each with five common terms and one link of its own.
+    rows = [(d, f"word{n}", 1.0 + (d + n) % 3) for d in range(200) for n in range(5)] + [(d, f"link{d}", 1.0) for d in range(200)]
+    tables = []
+    store = topics._store
+
+    def noted(df, *args, **named):
+        out = store(df, *args, **named)
+        if "h0" in df.columns:
+            tables.append(out[0].count())
+        return out
+
+    monkeypatch.setattr(topics, "_store", noted)
+    monkeypatch.setattr(topics, "ROUNDS_KEPT", 2)
+    X = spark.createDataFrame(rows, "doc long, term string, value double")
+    model = fit_nmf(X, k=2, max_iter=3, tol=0.0)
+    assert tables == [5, 5, 5, 205]
+    # The loss that the rounds report is that of the factors returned, links included.
+    W = {r.doc: np.array([r.w0, r.w1]) for r in model.W.collect()}
+    H = {r.term: np.array([r.h0, r.h1]) for r in model.H.collect()}
+    known = {(d, t): v for d, t, v in rows}
+    loss = sum((known.get((d, t), 0.0) - W[d] @ H[t]) ** 2 for d in W for t in H)
+    assert model.losses[-1] == pytest.approx(loss, rel=1e-6)
+
+
 def test_topic_jobs_shapes(spark, tables_dir):
     from postscope.plans import jobs
 
