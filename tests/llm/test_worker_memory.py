@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 import corpus_pipeline
-from postscope.llm import language_id
+from postscope.llm import language_id, language_model
 
 
 def python_steps(df) -> int:
@@ -33,3 +33,11 @@ def test_passages_are_cut_by_one_worker_a_task(spark, tmp_path, monkeypatch):
     docs = spark.createDataFrame([(1, "a text", 6)], "doc_id long, text string, n_chars long")
     done = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
     assert max([*steps, python_steps(done)]) == 1
+
+
+def test_texts_are_scored_by_one_worker_a_task(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "to be or not to be")], "doc_id long, text string")
+    model = language_model.fit(texts, states=2, rounds=1)
+    steps = noted_steps(monkeypatch, language_model)
+    assert language_model.score(texts, model).count() == 1
+    assert max(steps) == 1
