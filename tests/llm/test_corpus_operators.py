@@ -46,6 +46,17 @@ def test_token_counts_match_the_tokenizer(docs, odd_texts, tokenizer):
         assert counts[i].n_bytes == len((text or "").encode())
 
 
+def test_runs_met_before_are_not_encoded_again(tokenizer, monkeypatch):
+    encoded, lengths = [], token_counts._lengths
+    monkeypatch.setattr(token_counts, "_lengths", lambda path, runs: encoded.extend(runs) or lengths(path, runs))
+    token_counts._kept_lengths.cache_clear()
+    long = "long" * 20
+    first = token_counts._remembered_lengths(tokenizer, ["some", "words", long]).tolist()
+    second = token_counts._remembered_lengths(tokenizer, ["words", long, "more", "some"]).tolist()
+    assert encoded == ["some", "words", long, long, "more"]
+    assert second == [first[1], first[2], *lengths(tokenizer, ["more"]), first[0]]
+
+
 def test_prefix_table_gives_every_prefix(spark, docs, odd_texts, tokenizer):
     from pyspark.sql import functions as F
     from tokenizers import Tokenizer
