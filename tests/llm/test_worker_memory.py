@@ -10,7 +10,8 @@ from postscope.llm import language_id, language_model
 
 def python_steps(df) -> int:
     """Python steps that one job runs for ``df``; each step of a task has a worker of its own."""
-    return df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") + df._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return plan.count("MapInArrow") + plan.count("ArrowEvalPython")
 
 
 def noted_steps(monkeypatch, module) -> list[int]:
