@@ -99,6 +99,23 @@ def test_rounds_leave_terms_of_one_document_in_place(spark, monkeypatch):
     assert model.losses[-1] == pytest.approx(loss, rel=1e-6)
 
 
+def test_blocks_report_only_terms_that_they_share(spark, monkeypatch):
+    # 200 made-up documents, each with five common terms and one link of its own.
+    rows = [(d, f"word{n}", 1.0) for d in range(200) for n in range(5)] + [(d, f"link{d}", 1.0) for d in range(200)]
+    reported = []
+    per_block = topics._per_block
+
+    def noted(*args):
+        out = per_block(*args)
+        if args[-1] == "sums":
+            reported.append({r.term for r in out.select("term").collect()} - {None})
+        return out
+
+    monkeypatch.setattr(topics, "_per_block", noted)
+    fit_nmf(spark.createDataFrame(rows, "doc long, term string, value double"), k=2, max_iter=1)
+    assert reported == [{f"word{n}" for n in range(5)}] * 2
+
+
 def test_topic_jobs_shapes(spark, tables_dir):
     from postscope.plans import jobs
 
